@@ -12,12 +12,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space as Java regex sees it (\s plus the Unicode separators).
 _WS = r"[\s\p{Z}]"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each value; null stays null."""
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)

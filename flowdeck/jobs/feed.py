@@ -577,3 +577,29 @@ PEOPLE_PARTITIONED_WRITE_SQL = """
 SELECT *, CAST(try_strptime(regexp_extract(source_file, '[0-9]{8}'), '%Y%m%d') AS DATE) AS drop_date FROM people
 """
 PEOPLE_TABLE_SQL = "SELECT id, firstname, lastname, address, source_file, changed_at FROM people"
+
+
+PEOPLE_DISTINCT_NAMES_SQL = r"""
+SELECT lower(regexp_replace(nfc_normalize(firstname), '^\s+|\s+$', '', 'g')) AS first,
+  lower(regexp_replace(nfc_normalize(lastname), '^\s+|\s+$', '', 'g')) AS last, count(*) AS rows
+FROM people WHERE firstname IS NOT NULL AND lastname IS NOT NULL GROUP BY 1, 2
+"""
+
+PEOPLE_NAME_CLEAN_SQL = r"""
+WITH c AS (SELECT id, source_file, changed_at,
+  array_to_string(list_transform(string_split(regexp_replace(regexp_replace(nfc_normalize(firstname), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'), ' '),
+    lambda w: upper(w[1]) || lower(w[2:])), ' ') AS first,
+  array_to_string(list_transform(string_split(regexp_replace(regexp_replace(nfc_normalize(lastname), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'), ' '),
+    lambda w: upper(w[1]) || lower(w[2:])), ' ') AS last
+  FROM people)
+SELECT id, source_file, changed_at, first, last, first || ' ' || last AS full_name FROM c
+"""
+
+FEED_GROUPING_SETS_SQL = r"""
+WITH p AS (SELECT CAST(date_trunc('month', CAST(try_strptime(regexp_extract(source_file, '[0-9]{8}'), '%Y%m%d') AS DATE)) AS DATE) AS month,
+    CASE WHEN length(l) > 0 THEN l[1] END AS initial
+  FROM (SELECT *, upper(regexp_replace(nfc_normalize(lastname), '^\s+|\s+$', '', 'g')) AS l FROM people))
+SELECT CASE grouping(month, initial) WHEN 1 THEN 'month' WHEN 2 THEN 'initial' ELSE 'all' END AS grouping,
+  month, initial, count(*) AS rows
+FROM p GROUP BY GROUPING SETS ((month), (initial), ())
+"""
