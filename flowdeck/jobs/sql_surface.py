@@ -495,3 +495,40 @@ SELECT user_id, min(ts) AS t, count(*) AS n FROM (SELECT *, sum(b) OVER (PARTITI
 
 time_session = _job(TIME_SESSION_SQL, 'Sessions split by an idle gap')
 
+
+
+# A scalar SQL function defined in one step and called in the next.
+SIZE_BAND_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION size_band(s INT) RETURNS STRING
+RETURN CASE WHEN s < 10 THEN 'small' WHEN s < 30 THEN 'medium' ELSE 'large' END
+"""
+SQL_UDF_SQL = "SELECT p_partkey, size_band(p_size) AS band FROM part"
+SQL_UDF_PORTABLE_SQL = """
+SELECT p_partkey, CASE WHEN p_size < 10 THEN 'small' WHEN p_size < 30 THEN 'medium' ELSE 'large' END AS band FROM part
+"""
+
+# A table function defined in one step and applied laterally in the next.
+NAME_PARTS_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION name_parts(n STRING) RETURNS TABLE (pos INT, part STRING)
+RETURN SELECT CAST(p + 1 AS INT) AS pos, piece AS part FROM (SELECT posexplode(split(n, '_')) AS (p, piece))
+"""
+SQL_UDTF_SQL = "SELECT n_nationkey, t.pos, t.part FROM nation, LATERAL name_parts(n_name) t"
+SQL_UDTF_PORTABLE_SQL = """
+SELECT n_nationkey, CAST(generate_subscripts(string_split(n_name, '_'), 1) AS INT) AS pos,
+  unnest(string_split(n_name, '_')) AS part FROM nation
+"""
+
+
+def _with_function(definition: str, sql: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        steps = [SourceStep(name=t, format="parquet", path=table_path(data_dir, t)) for t in tables_of(sql)]
+        flow = Dataflow((*steps, SqlStep("define", definition), SqlStep("result", sql)))
+        return flow.run(spark)["result"]
+
+    return job
+
+
+sql_udf = _with_function(SIZE_BAND_FUNCTION_SQL, SQL_UDF_SQL)
+sql_udf.__doc__ = "Define a scalar SQL function in one step and call it in the next."
+sql_udtf = _with_function(NAME_PARTS_FUNCTION_SQL, SQL_UDTF_SQL)
+sql_udtf.__doc__ = "Define a SQL table function in one step and apply it laterally in the next."

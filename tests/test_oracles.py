@@ -14,7 +14,7 @@ MODULES = {
     "balance_magnitudes balance_percentile balance_rollup balance_stats_by_status holder_account_rank "
     "holder_opened_30d holder_running_total holder_top_accounts holders_many_accounts largest_balances_page "
     "overdrawn_open_accounts status_month_grid top3_accounts_per_holder user_account_lists",
-    "flowdeck.jobs.users": "account_holders address_house_numbers address_normalize_udf address_parts_udtf "
+    "flowdeck.jobs.users": "users_json_write account_holders address_house_numbers address_normalize_udf address_parts_udtf "
     "holder_email_domains holder_name_mismatch orphan_accounts user_account_totals user_timestamps_long "
     "users_email_parts users_invalid_email users_missing_contact",
     "flowdeck.jobs.feed": "address_change_lag all_known_addresses feed_after_user_update feed_file_stats "
@@ -36,7 +36,11 @@ ROUND_TRIPS = [
     ("flowdeck.jobs.io", "sink_parquet_partitioned", "EVENTS_TABLE_SQL"),
 ]
 SQL_SURFACE = importlib.import_module("flowdeck.jobs.sql_surface")
-SURFACE_KEYS = [n[:-4].lower() for n in dir(SQL_SURFACE) if n.endswith("_SQL") and not n.endswith("_PORTABLE_SQL")]
+SURFACE_KEYS = [
+    n[:-4].lower()
+    for n in dir(SQL_SURFACE)
+    if n.endswith("_SQL") and not n.endswith("_PORTABLE_SQL") and callable(getattr(SQL_SURFACE, n[:-4].lower(), None))
+]
 
 CASES = [(m, n) for m, names in MODULES.items() for n in names.split()]
 
