@@ -42,6 +42,8 @@ class SourceStep:
     relation: str | None = None
     partition_column: str | None = None
     num_partitions: int | None = None
+    lower_bound: int | None = None
+    upper_bound: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.profile is not None:
@@ -53,6 +55,8 @@ class SourceStep:
                 self.relation,
                 partition_column=self.partition_column,
                 num_partitions=self.num_partitions,
+                lower_bound=self.lower_bound,
+                upper_bound=self.upper_bound,
                 **self.options,
             )
         if not self.path:

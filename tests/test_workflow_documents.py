@@ -40,6 +40,14 @@ def test_validate(spark, docs):
     assert_same_rows(workflows.workflow_validate(spark, d).collect(), oracle.validate(rows), "validate")
 
 
+def test_driver_rules_equal_spark_rules(spark, docs):
+    from flowdeck.plans.rules import document_problems
+
+    d, rows = docs
+    driver = [(doc_id, step, code) for doc_id, body in rows for step, code in document_problems(body)]
+    assert_same_rows(workflows.workflow_validate(spark, d).collect(), driver, "rules")
+
+
 def test_lineage(spark, docs):
     d, rows = docs
     assert_same_rows(workflows.workflow_lineage(spark, d).collect(), oracle.lineage(rows), "lineage")
