@@ -24,7 +24,7 @@ from flowdeck.operators.merge import commit_version, latest_per_key, read_curren
 from flowdeck.operators.ordering import lag_within, null_safe_join, number_rows, running_totals
 from flowdeck.sinks.files import write_parquet
 from flowdeck.sources.files import read_parquet
-from flowdeck.workspace import fresh_dir, read_table
+from flowdeck.workspace import checkpoint_root, fresh_dir, read_table
 
 PEOPLE_COLUMNS = ["id", "firstname", "lastname", "address", "source_file", "changed_at"]
 PEOPLE_DDL = (
@@ -301,6 +301,7 @@ def classify_feed(people: DataFrame, users: DataFrame) -> DataFrame:
     ``duplicate``.  The kept row is chosen by a grouped minimum of a row tag,
     so a huge group of copies is reduced map-side, never gathered in a task.
     """
+    checkpoint_root(people.sparkSession)
     tagged = people.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
     keepers = tagged.groupBy(*PEOPLE_COLUMNS).agg(F.min("_tag").alias("_tag")).select(
         "_tag", F.lit(True).alias("_keep")

@@ -19,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowdeck.workspace import checkpoint_root
+
 
 def connected_components(edges: DataFrame, entity: str = "id", key: str = "key") -> DataFrame:
     """(entity, component) for every entity of ``edges``; component = least entity id."""
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(entity).alias("_id"), F.col(key).alias("_key")).distinct().checkpoint(eager=True)
     labels = e.select("_id").distinct().withColumn("_label", F.col("_id")).checkpoint(eager=True)
     while True:

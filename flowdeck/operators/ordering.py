@@ -29,12 +29,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowdeck.workspace import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 DEFAULT_BLOCK_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], pos: str = "pos") -> DataFrame:
     """Add ``pos``: the 1-based position of each row in the total ``order``."""
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

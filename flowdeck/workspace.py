@@ -9,22 +9,32 @@ named sub-folder, so concurrent runs never collide and nothing is deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if opt.isDefined():
+        return opt.get()
+    return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raise when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        root = opt.get() if opt.isDefined() else None
+    """The session's shared checkpoint folder.
+
+    When none is configured and Spark runs in local mode (one machine), a
+    new scratch folder is taken; on a cluster a missing setting is an error,
+    since a machine-local folder is not visible to other executors.
+    """
+    root = _configured_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = _configured_root(spark)
     return root.rstrip("/")
 
 
