@@ -26,8 +26,8 @@ from flowdeck.sinks.files import write_dat, write_parquet
 from flowdeck.sources.files import read_dat, read_parquet
 from flowdeck.workspace import fresh_dir, read_table
 
-# Reference instant for account ages.
-AGE_REFERENCE = "2026-07-01 00:00:00"
+# Instant at which account ages are measured.
+AGE_AS_OF = "2026-07-01 00:00:00"
 ACCOUNTS_DDL = "id bigint, name string, balance decimal(12,2), status string, opened_at timestamp_ntz"
 
 
@@ -36,8 +36,8 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_days(opened_at):
-    """Whole days from ``opened_at`` to the reference instant, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", opened_at, F.lit(AGE_REFERENCE).cast("timestamp_ntz"))
+    """Whole days from ``opened_at`` to ``AGE_AS_OF``, rounded down."""
+    micros = F.timestamp_diff("MICROSECOND", opened_at, F.lit(AGE_AS_OF).cast("timestamp_ntz"))
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 
@@ -415,6 +415,9 @@ def accounts_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     return _accounts(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+GRID_STATUSES = ("open", "closed", "frozen")
+
+
 def status_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts opened per status and month over July 2025 - June 2026, zeros filled."""
     a = _accounts(spark, data_dir).where(
@@ -425,12 +428,13 @@ def status_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = a.groupBy("status", F.trunc(F.to_date("opened_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("opened")
     )
-    months = spark.sql(
-        "SELECT explode(sequence(DATE'2025-07-01', DATE'2026-06-01', INTERVAL 1 MONTH)) AS month"
-    )
-    statuses = spark.createDataFrame([("open",), ("closed",), ("frozen",)], "status string")
-    # 3 statuses x 12 months: a fixed 36-cell grid.
-    grid = statuses.crossJoin(months)
+    # The grid is fixed: 3 statuses x 12 months, spelled out as one literal array.
+    cells = [(status, f"{2025 + (6 + m) // 12}-{(6 + m) % 12 + 1:02d}-01") for status in GRID_STATUSES for m in range(12)]
+    grid = spark.range(1).select(
+        F.explode(
+            F.array(*[F.struct(F.lit(st).alias("status"), F.lit(day).cast("date").alias("month")) for st, day in cells])
+        ).alias("c")
+    ).select("c.status", "c.month")
     return grid.join(F.broadcast(counts), ["status", "month"], "left").select(
         "status", "month", F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened")
     )
