@@ -8,6 +8,8 @@ unless they say otherwise; the drop date is read from the file name.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from flowdeck.sinks.files import write_parquet
 from flowdeck.sources.files import read_parquet
 from flowdeck.workspace import checkpoint_root, fresh_dir, read_table
 
+log = logging.getLogger(__name__)
+
 PEOPLE_COLUMNS = ["id", "firstname", "lastname", "address", "source_file", "changed_at"]
 PEOPLE_DDL = (
     "id bigint, firstname string, lastname string, address string, source_file string, "
@@ -332,6 +336,9 @@ def people_quarantine(
     quarantine_dir = quarantine_dir or fresh_dir(spark, "feed-quarantine")
     write_parquet(classified.where(F.col("reason").isNull()), clean_dir)
     write_parquet(classified.where(F.col("reason").isNotNull()), quarantine_dir)
+    # At most six reasons (null included): a bounded result for the log.
+    for row in reason_counts(classified).collect():
+        log.info("feed rows with reason %s: %d", row["reason"] or "none", row["rows"])
     return read_parquet(spark, clean_dir).unionByName(read_parquet(spark, quarantine_dir))
 
 

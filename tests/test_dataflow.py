@@ -141,3 +141,26 @@ def test_partitioned_jdbc_read_covers_every_row(spark, db):
     full = read_jdbc(spark, db, "accounts", partition_column="id", num_partitions=4)
     assert full.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in full.collect()) == [a[0] for a in ACCOUNTS]
+
+
+def test_dat_export_replaces_its_folder(spark, data_root, tmp_path):
+    from flowdeck.jobs.accounts import accounts_dat_write
+
+    out = str(tmp_path / "dat")
+    d = f"{data_root}/odd"
+    accounts_dat_write(spark, d, out_dir=out)
+    again = accounts_dat_write(spark, d, out_dir=out)
+    assert again.count() == spark.read.parquet(f"{d}/accounts.parquet").count()
+    with open(next((tmp_path / "dat").glob("part-*"))) as fh:
+        assert fh.readline().rstrip("\n") == "id|name|balance|status|opened_at"
+
+
+def test_quarantine_splits_every_row(spark, data_root, tmp_path):
+    from flowdeck.jobs.feed import people_quarantine
+
+    d = f"{data_root}/odd"
+    clean, held = str(tmp_path / "clean"), str(tmp_path / "held")
+    people_quarantine(spark, d, clean_dir=clean, quarantine_dir=held)
+    total = spark.read.parquet(clean).count() + spark.read.parquet(held).count()
+    assert total == spark.read.parquet(f"{d}/people.parquet").count()
+    assert spark.read.parquet(clean).where("reason IS NOT NULL").count() == 0
