@@ -8,7 +8,8 @@ Catalyst optimises as a whole (filters reach the file or database scans,
 unused columns are pruned), and nothing runs until a sink writes.
 
 A dataset that feeds more than one sink is persisted before the first of
-them and released after the last, so it is computed once.
+them and released after the last, so it is computed once.  A sink's name
+stands for the dataset it wrote, so a later sink may name it as its input.
 """
 
 from __future__ import annotations
@@ -134,16 +135,26 @@ class Dataflow:
     steps: tuple[Step, ...]
 
     def _sink_inputs(self) -> list[str | None]:
-        bound: list[str] = []
+        """The dataset each sink writes: its INPUT, else the latest SQL step.
+
+        A sink's own name stands for the dataset it wrote, so a later sink may
+        name an earlier sink as its input.
+        """
         last_sql: str | None = None
+        aliases: dict[str, str] = {}
         inputs: list[str | None] = []
         for step in self.steps:
             if isinstance(step, SinkStep):
-                inputs.append((step.input or last_sql or "").lower() or None)
+                target = (step.input or last_sql or "").lower() or None
+                target = aliases.get(target, target) if target else None
+                inputs.append(target)
+                if target:
+                    aliases[step.name.lower()] = target
+            elif isinstance(step, SqlStep):
+                last_sql = step.name
+                aliases.pop(step.name.lower(), None)
             else:
-                bound.append(step.name.lower())
-                if isinstance(step, SqlStep):
-                    last_sql = step.name
+                aliases.pop(step.name.lower(), None)
         return inputs
 
     def run(self, spark: SparkSession) -> DataflowResult:

@@ -164,3 +164,15 @@ def test_quarantine_splits_every_row(spark, data_root, tmp_path):
     total = spark.read.parquet(clean).count() + spark.read.parquet(held).count()
     assert total == spark.read.parquet(f"{d}/people.parquet").count()
     assert spark.read.parquet(clean).where("reason IS NOT NULL").count() == 0
+
+
+def test_sink_may_name_an_earlier_sink(spark, tmp_path):
+    src = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    src.createOrReplaceTempView("chain_rows")
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    Dataflow((
+        SqlStep("t", "SELECT k FROM chain_rows"),
+        SinkStep("OUT_1", "t", "csv", path=first),
+        SinkStep("OUT_2", "OUT_1", "parquet", path=second),
+    )).run(spark)
+    assert sorted(r.k for r in spark.read.parquet(second).collect()) == [1, 2]
