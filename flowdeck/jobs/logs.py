@@ -303,3 +303,14 @@ def runs_of_inactive_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("_active").isNull(), "missing").otherwise("inactive").alias("doc_state"),
         )
     )
+
+
+RUNS_OF_INACTIVE_WORKFLOWS_SQL = RUN_OUTCOMES_SQL.replace(
+    "SELECT run_id, project, started_at, ended_at, steps_done, failed_step, coalesce(es, 'unfinished') AS status, exit_code\nFROM o WHERE project IS NOT NULL",
+    """, r AS (SELECT run_id, project, started_at, coalesce(es, 'unfinished') AS status FROM o WHERE project IS NOT NULL),
+d AS (SELECT CAST(body AS JSON) AS j FROM workflow_docs WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+p AS (SELECT j->>'TASK_PROJECT' AS project, bool_or(coalesce(j->>'WF_STATUS' = 'A', false)) AS active
+      FROM d WHERE j->>'TASK_PROJECT' IS NOT NULL GROUP BY 1)
+SELECT r.run_id, r.project, r.started_at, r.status, CASE WHEN p.project IS NULL THEN 'missing' ELSE 'inactive' END AS doc_state
+FROM r LEFT JOIN p ON r.project = p.project WHERE NOT coalesce(p.active, false)""",
+)

@@ -157,3 +157,15 @@ def read_workflow_files(spark: SparkSession, root: str) -> DataFrame:
         F.when(~corrupt, F.col("LOG_LOCATION")).alias("log_location"),
         F.when(~corrupt, F.json_array_length("TASK_NAME")).cast("int").alias("steps"),
     )
+
+
+WORKFLOW_INVENTORY_SQL = """
+WITH d AS (SELECT doc_id, CAST(body AS JSON) AS j FROM workflow_docs
+           WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+s AS (SELECT doc_id, coalesce(j->>'WF_STATUS' = 'A', false) AS active, unnest(CAST(j->'TASK_NAME' AS JSON[])) AS st
+      FROM d WHERE json_type(j->'TASK_NAME') = 'ARRAY')
+SELECT st->>'TASK_CATEGORY' AS category,
+  lower(CASE WHEN json_type(st->'TASK_VALUE') = 'OBJECT' THEN st->'TASK_VALUE'->>'TYPE' END) AS format,
+  count(*) AS steps, count(DISTINCT doc_id) AS documents, count(*) FILTER (WHERE active) AS active_steps
+FROM s WHERE json_type(st) = 'OBJECT' GROUP BY 1, 2
+"""
