@@ -15,7 +15,7 @@ from flowdeck.functions.text import email_key, house_digits, norm_name
 from flowdeck.jobs.feed import latest_people
 from flowdeck.operators.graph import connected_components
 from flowdeck.operators.similarity import expand_keys, keyed_pairs
-from flowdeck.workspace import read_table
+from flowdeck.workspace import checkpoint_root, read_table
 
 
 def person_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,12 @@ def person_fuzzy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         norm_name(F.col("lastname")).alias("l"),
         house_digits(F.col("address")).alias("house"),
     ).where(F.col("f").isNotNull() & F.col("l").isNotNull() & F.col("house").isNotNull())
-    pairs = keyed_pairs(expand_keys(records, "house", ["f", "l"]), "id", ["f", "l"])
-    scored = pairs.select(
+    # One row per person: computed once (Unicode normalisation included) for the
+    # several branches of the pairing below.
+    checkpoint_root(spark)
+    records = records.checkpoint(eager=True)
+    pairs = keyed_pairs(expand_keys(records, "house", ["f", "l"]), "id", ["f", "l", "house"])
+    scored = pairs.where(F.col("a_house") == F.col("b_house")).select(
         F.col("a_id").alias("id_a"),
         F.col("b_id").alias("id_b"),
         F.levenshtein("a_f", "b_f").alias("first_dist"),

@@ -29,7 +29,9 @@ def parse_log(run_log: DataFrame) -> DataFrame:
     base = run_log.select("log_file", "line_no", "line", L.is_header(F.col("line")).alias("_h"))
     numbered = number_rows(base, [F.col("log_file"), F.col("line_no")])
     lagged = lag_within(numbered, ["log_file"], ["line"], 1)
-    counted = running_totals(lagged, ["log_file"], {"_hk": F.col("_h").cast("bigint")})
+    # Ordinal of the latest header line at or before each line, over all files;
+    # paired with the file name it names the header a traceback line follows.
+    counted = running_totals(lagged, [], {"_hk": F.col("_h").cast("bigint")})
     details = (
         counted.where(~F.col("_h") & (F.col("_hk") > 0))
         .groupBy("log_file", "_hk")

@@ -80,7 +80,8 @@ def running_totals(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Add, for each name in ``values``, the sum of that value over this row
-    and all earlier rows (by ``pos``) with the same keys.  Values must be
+    and all earlier rows (by ``pos``) with the same keys (all rows when
+    ``keys`` is empty).  Values must be
     non-null numbers; wrap nullable values in ``coalesce`` and count the
     non-null ones as a separate value."""
     names = list(values)
@@ -98,6 +99,11 @@ def running_totals(
     cum = with_vals.join(block_prefix, "_blk").withColumns(
         {f"_c_{n}": F.col(f"_p_{n}") + F.sum(f"_v_{n}").over(in_block) for n in names}
     )
+    if not keys:
+        # One running total over the whole order.
+        return cum.withColumns({n: F.col(f"_c_{n}") for n in names}).drop(
+            "_blk", *[f"_{p}_{n}" for n in names for p in ("v", "p", "c")]
+        )
     # Global cumulative value just before each key's first row.
     base = cum.groupBy(*keys).agg(
         *[F.min_by(F.col(f"_c_{n}") - F.col(f"_v_{n}"), F.col(pos)).alias(f"_b_{n}") for n in names]

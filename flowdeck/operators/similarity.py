@@ -31,27 +31,48 @@ def deletion_variants(s: Column) -> Column:
 
 
 def expand_keys(records: DataFrame, block: str, fields: list[str]) -> DataFrame:
-    """One row per (record, key): the block plus one deletion variant of each field."""
+    """One row per (record, key): a 64-bit hash of the block and one deletion
+    variant of each field.  Equal keys always hash alike, so no candidate is
+    lost; the rare unequal keys that collide are removed by the exact checks
+    on the candidates (equal block, edit distances)."""
     out = records
     for f in fields:
         out = out.withColumn(f"_v_{f}", F.explode(deletion_variants(F.col(f))))
-    return out.withColumn("_key", F.struct(F.col(block), *[F.col(f"_v_{f}") for f in fields])).drop(
+    return out.withColumn("_key", F.xxhash64(F.col(block), *[F.col(f"_v_{f}") for f in fields])).drop(
         *[f"_v_{f}" for f in fields]
     )
 
 
 def keyed_pairs(
-    keyed: DataFrame, id_col: str, payload: list[str], hot_rows: int = 10_000, salt: int = 64
+    keyed: DataFrame,
+    id_col: str,
+    payload: list[str],
+    hot_rows: int = 10_000,
+    salt: int = 64,
+    max_broadcast_keys: int = 1_000_000,
 ) -> DataFrame:
-    """Pairs (a < b) of records sharing a key, hot keys split over ``salt`` tasks."""
+    """Pairs (a < b) of records sharing a key, hot keys split over ``salt`` tasks.
+
+    Keys with more than ``hot_rows`` records are found with a grouped count
+    over the 64-bit keys.  Their list holds at most rows / ``hot_rows``
+    entries; it is broadcast when its measured size is at most
+    ``max_broadcast_keys`` and joined otherwise.  Without hot keys the pairs
+    come from a plain self-join.
+    """
     cols = [id_col, *payload]
-    counts = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = keyed.join(counts, "_key").withColumn("_hot", F.col("_n") > hot_rows)
-    bucket = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(id_col)), F.lit(salt))).otherwise(F.lit(0))
-    left = tagged.select("_key", bucket.alias("_b"), *[F.col(c).alias(f"a_{c}") for c in cols])
-    right = tagged.select(
-        "_key",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))).alias("_b"),
-        *[F.col(c).alias(f"b_{c}") for c in cols],
+    left = keyed.select("_key", *[F.col(c).alias(f"a_{c}") for c in cols])
+    right = keyed.select("_key", *[F.col(c).alias(f"b_{c}") for c in cols])
+    hot = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(
+        "_key", F.lit(True).alias("_hot")
     )
-    return left.join(right, ["_key", "_b"]).where(F.col(f"a_{id_col}") < F.col(f"b_{id_col}")).drop("_key", "_b")
+    n_hot = hot.count()
+    if n_hot == 0:
+        pairs = left.join(right, "_key")
+    else:
+        hot_side = F.broadcast(hot) if n_hot <= max_broadcast_keys else hot
+        bucket = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(f"a_{id_col}")), F.lit(salt))).otherwise(F.lit(0))
+        copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
+        lt = left.join(hot_side, "_key", "left").withColumn("_b", bucket).drop("_hot")
+        rt = right.join(hot_side, "_key", "left").withColumn("_b", F.explode(copies)).drop("_hot")
+        pairs = lt.join(rt, ["_key", "_b"]).drop("_b")
+    return pairs.where(F.col(f"a_{id_col}") < F.col(f"b_{id_col}")).drop("_key")

@@ -90,3 +90,27 @@ def test_text_functions(spark):
     assert [r.l for r in out] == ["a", None, "x@y", None]
     assert [r.dom for r in out] == ["b.example", None, "z.org", None]
     assert [r.c for r in out] == ["John O'neil", None, "É", ""]
+
+
+def test_running_total_over_the_whole_order(spark):
+    data = _rows(seed=11, n=120)
+    df = spark.createDataFrame(data, "id long, k string, v long, t long")
+    numbered = number_rows(df, [F.col("t"), F.col("id")])
+    got = running_totals(numbered, [], {"s": F.coalesce("v", F.lit(0))}, block_rows=5).toPandas().sort_values("pos")
+    pdf = pd.DataFrame(data, columns=["id", "k", "v", "t"]).sort_values(["t", "id"])
+    assert list(got["id"]) == list(pdf["id"])
+    assert list(got["s"]) == list(pdf["v"].fillna(0).cumsum().astype(int))
+
+
+def test_hot_keys_are_split_without_losing_pairs(spark):
+    from flowdeck.operators.similarity import keyed_pairs
+
+    # One key shared by 60 records (made hot by a low threshold) and a few ordinary keys.
+    rows = [(i, 7, f"r{i}") for i in range(60)] + [(100 + i, 100 + i % 3, f"s{i}") for i in range(9)]
+    keyed = spark.createDataFrame(rows, "id long, _key long, tag string")
+    expected = sorted(
+        (a[0], b[0]) for a in rows for b in rows if a[1] == b[1] and a[0] < b[0]
+    )
+    for hot_rows in (10, 1000):
+        got = keyed_pairs(keyed, "id", ["tag"], hot_rows=hot_rows, salt=8).select("a_id", "b_id").collect()
+        assert sorted(tuple(r) for r in got) == expected
