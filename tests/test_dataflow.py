@@ -176,3 +176,27 @@ def test_sink_may_name_an_earlier_sink(spark, tmp_path):
         SinkStep("OUT_2", "OUT_1", "parquet", path=second),
     )).run(spark)
     assert sorted(r.k for r in spark.read.parquet(second).collect()) == [1, 2]
+
+
+def test_document_declares_schema_and_partitions_output(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_csv(spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "k int, g string"), src)
+    out = str(tmp_path / "out")
+
+    def kv(k, v):
+        return {"Key": k, "value": v}
+
+    doc = {
+        "TASK_PROJECT": "P", "WF_STATUS": "A", "LOG_LOCATION": "l",
+        "TASK_NAME": [
+            {"TASK_NAME": "S", "TASK_CATEGORY": "input", "TASK_VALUE": {"TYPE": "csv", "PARAM": [
+                kv("path", src), kv("Separator", ","), kv("schema", "k bigint, g string")]}},
+            {"TASK_NAME": "T", "TASK_CATEGORY": "transform", "TASK_VALUE": {"TYPE": "sql", "PARAM": ["SELECT k, g FROM S"]}},
+            {"TASK_NAME": "O", "TASK_CATEGORY": "output", "TASK_VALUE": {"TYPE": "PARQUET", "INPUT": "T", "PARAM": [
+                kv("path", out), kv("header", "True"), kv("partitionBy", "g")]}},
+        ],
+    }
+    run = run_workflow(spark, doc)
+    assert dict(run.result["S"].dtypes)["k"] == "bigint"
+    assert sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("g=")) == ["g=a", "g=b"]
+    assert spark.read.parquet(out).count() == 3
