@@ -323,23 +323,23 @@ def classify_feed(people: DataFrame, users: DataFrame) -> DataFrame:
     return j.select(*PEOPLE_COLUMNS, reason.alias("reason"))
 
 
-def people_quarantine(
-    spark: SparkSession, data_dir: str, clean_dir: str | None = None, quarantine_dir: str | None = None
-) -> DataFrame:
+def people_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the feed into a clean table and a quarantine table with reasons.
 
-    Both tables are written from one checkpointed classification; the result
-    is both tables read back.  ``reason_counts`` reports rows per reason.
+    One write produces both tables as the folders ``table=clean`` (rows
+    without a reason) and ``table=quarantine`` (rows with one) under
+    ``out_dir``; readers of one table read only its folder.  The result is
+    every row read back with its reason; rows per reason are logged.
     """
-    classified = classify_feed(_people(spark, data_dir), _users(spark, data_dir)).checkpoint(eager=True)
-    clean_dir = clean_dir or fresh_dir(spark, "feed-clean")
-    quarantine_dir = quarantine_dir or fresh_dir(spark, "feed-quarantine")
-    write_parquet(classified.where(F.col("reason").isNull()), clean_dir)
-    write_parquet(classified.where(F.col("reason").isNotNull()), quarantine_dir)
+    root = out_dir or fresh_dir(spark, "feed-checked")
+    classified = classify_feed(_people(spark, data_dir), _users(spark, data_dir))
+    target = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    write_parquet(classified.withColumn("table", target), root, partition_by=["table"])
+    written = read_parquet(spark, root)
     # At most six reasons (null included): a bounded result for the log.
-    for row in reason_counts(classified).collect():
+    for row in reason_counts(written).collect():
         log.info("feed rows with reason %s: %d", row["reason"] or "none", row["rows"])
-    return read_parquet(spark, clean_dir).unionByName(read_parquet(spark, quarantine_dir))
+    return written.select(*PEOPLE_COLUMNS, "reason")
 
 
 def reason_counts(classified: DataFrame) -> DataFrame:

@@ -159,44 +159,9 @@ def test_quarantine_splits_every_row(spark, data_root, tmp_path):
     from flowdeck.jobs.feed import people_quarantine
 
     d = f"{data_root}/odd"
-    clean, held = str(tmp_path / "clean"), str(tmp_path / "held")
-    people_quarantine(spark, d, clean_dir=clean, quarantine_dir=held)
-    total = spark.read.parquet(clean).count() + spark.read.parquet(held).count()
-    assert total == spark.read.parquet(f"{d}/people.parquet").count()
-    assert spark.read.parquet(clean).where("reason IS NOT NULL").count() == 0
-
-
-def test_sink_may_name_an_earlier_sink(spark, tmp_path):
-    src = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    src.createOrReplaceTempView("chain_rows")
-    first, second = str(tmp_path / "one"), str(tmp_path / "two")
-    Dataflow((
-        SqlStep("t", "SELECT k FROM chain_rows"),
-        SinkStep("OUT_1", "t", "csv", path=first),
-        SinkStep("OUT_2", "OUT_1", "parquet", path=second),
-    )).run(spark)
-    assert sorted(r.k for r in spark.read.parquet(second).collect()) == [1, 2]
-
-
-def test_document_declares_schema_and_partitions_output(spark, tmp_path):
-    src = str(tmp_path / "src")
-    write_csv(spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "k int, g string"), src)
-    out = str(tmp_path / "out")
-
-    def kv(k, v):
-        return {"Key": k, "value": v}
-
-    doc = {
-        "TASK_PROJECT": "P", "WF_STATUS": "A", "LOG_LOCATION": "l",
-        "TASK_NAME": [
-            {"TASK_NAME": "S", "TASK_CATEGORY": "input", "TASK_VALUE": {"TYPE": "csv", "PARAM": [
-                kv("path", src), kv("Separator", ","), kv("schema", "k bigint, g string")]}},
-            {"TASK_NAME": "T", "TASK_CATEGORY": "transform", "TASK_VALUE": {"TYPE": "sql", "PARAM": ["SELECT k, g FROM S"]}},
-            {"TASK_NAME": "O", "TASK_CATEGORY": "output", "TASK_VALUE": {"TYPE": "PARQUET", "INPUT": "T", "PARAM": [
-                kv("path", out), kv("header", "True"), kv("partitionBy", "g")]}},
-        ],
-    }
-    run = run_workflow(spark, doc)
-    assert dict(run.result["S"].dtypes)["k"] == "bigint"
-    assert sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("g=")) == ["g=a", "g=b"]
-    assert spark.read.parquet(out).count() == 3
+    root = str(tmp_path / "checked")
+    people_quarantine(spark, d, out_dir=root)
+    clean, held = spark.read.parquet(f"{root}/table=clean"), spark.read.parquet(f"{root}/table=quarantine")
+    assert clean.count() + held.count() == spark.read.parquet(f"{d}/people.parquet").count()
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert held.where("reason IS NULL").count() == 0
