@@ -316,3 +316,30 @@ p AS (SELECT j->>'TASK_PROJECT' AS project, bool_or(coalesce(j->>'WF_STATUS' = '
 SELECT r.run_id, r.project, r.started_at, r.status, CASE WHEN p.project IS NULL THEN 'missing' ELSE 'inactive' END AS doc_state
 FROM r LEFT JOIN p ON r.project = p.project WHERE NOT coalesce(p.active, false)""",
 )
+
+
+def run_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of line numbers missing inside each log file (lost log lines).
+
+    One row per gap: the last line before it, the first and last missing
+    line numbers and how many are missing.  Line numbers before a file's
+    first stored line are not counted.
+    """
+    lines = _run_log(spark, data_dir).select("log_file", "line_no")
+    numbered = number_rows(lines, [F.col("log_file"), F.col("line_no")])
+    prev = lag_within(numbered, ["log_file"], ["line_no"], 1)
+    gaps = prev.where(F.col("line_no") - F.col("line_no_lag1") > 1)
+    return gaps.select(
+        "log_file",
+        F.col("line_no_lag1").alias("after_line"),
+        (F.col("line_no_lag1") + 1).alias("missing_from"),
+        (F.col("line_no") - 1).alias("missing_to"),
+        (F.col("line_no") - F.col("line_no_lag1") - 1).alias("missing"),
+    )
+
+
+RUN_LOG_GAPS_SQL = """
+SELECT log_file, prev AS after_line, prev + 1 AS missing_from, line_no - 1 AS missing_to, line_no - prev - 1 AS missing
+FROM (SELECT log_file, line_no, lag(line_no) OVER (PARTITION BY log_file ORDER BY line_no) AS prev FROM run_log)
+WHERE line_no - prev > 1
+"""

@@ -57,3 +57,22 @@ def test_feed_daily_counts_cover_the_feed(spark, data_root):
     got = streams.feed_stream_daily_counts(spark, d)
     total = got.agg(F.sum("rows")).first()[0]
     assert total == spark.read.parquet(f"{d}/people.parquet").count()
+
+
+def test_run_log_gaps_on_built_rows(spark, tmp_path):
+    from flowdeck.jobs.logs import run_log_gaps
+
+    # Made-up log lines: one large file with holes, one small file starting late.
+    kept = [n for n in range(1, 3001) if n not in (5, 6, 7, 1000, 2999)]
+    rows = [("/srv/etl/logs/p/w1.log", n, f"line {n}") for n in kept]
+    rows += [("/srv/etl/logs/q/w2.log", n, "x") for n in (4, 5, 9)]
+    spark.createDataFrame(rows, "log_file string, line_no bigint, line string").write.parquet(
+        str(tmp_path / "run_log.parquet")
+    )
+    got = sorted(tuple(r) for r in run_log_gaps(spark, str(tmp_path)).collect())
+    assert got == sorted([
+        ("/srv/etl/logs/p/w1.log", 4, 5, 7, 3),
+        ("/srv/etl/logs/p/w1.log", 999, 1000, 1000, 1),
+        ("/srv/etl/logs/p/w1.log", 2998, 2999, 2999, 1),
+        ("/srv/etl/logs/q/w2.log", 5, 6, 8, 3),
+    ])

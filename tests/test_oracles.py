@@ -23,7 +23,7 @@ MODULES = {
     "people_partitioned_write people_quarantine people_user_match user_profile_summary users_address_merge "
     "users_in_feed users_with_accounts_not_in_feed",
     "flowdeck.jobs.logs": "failure_reasons project_daily_runs run_log_parse run_outcomes run_sessions step_durations "
-    "runs_of_inactive_workflows",
+    "runs_of_inactive_workflows run_log_gaps",
     "flowdeck.jobs.workflows": "workflow_inventory",
     "flowdeck.jobs.streams": "log_errors_stream run_status_stream",
     "flowdeck.jobs.io": "named_view scan_parquet sql_chain sql_transform",
