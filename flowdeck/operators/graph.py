@@ -1,17 +1,17 @@
-"""Connected components of a bipartite graph of entities and shared keys.
+"""Connected components of a graph held in DataFrames.
 
-Entities that share a key (an email, a handle) are linked; a component is
-everything reachable through such links.  Labels start as the entity ids
-and repeatedly take the least label seen through any shared key:
+Two grouped steps alternate until nothing changes.  Each points edges at the
+least neighbour a node knows:
 
-    key label    = min(label of its entities)         -- grouped, partial
-    entity label = min(own label, labels of its keys) -- grouped, partial
+    large star: every greater neighbour of a node goes to the least one
+    small star: the node and its smaller neighbours go to the least one
 
-until no label changes.  Both steps are grouped minimums, so a key shared by
-a huge number of entities is reduced map-side instead of being gathered in
-one task, and no pairs of entities are ever formed.  Each round is
-checkpointed to the session's checkpoint folder, which keeps the plan small
-and lets a round restart from the previous one after an executor loss.
+Both keep components as they are and shorten paths by about half, so a chain
+of n nodes closes in about log n rounds, and what remains is one star per
+component.  Least neighbours are grouped minimums, reduced before the
+shuffle, and joined back, so a node with very many neighbours is not gathered
+in one task.  Each round is checkpointed to the session's checkpoint folder:
+a round restarts from the previous one after an executor loss.
 """
 
 from __future__ import annotations
@@ -22,21 +22,51 @@ from pyspark.sql import functions as F
 from flowdeck.workspace import checkpoint_root
 
 
-def connected_components(edges: DataFrame, entity: str = "id", key: str = "key") -> DataFrame:
-    """(entity, component) for every entity of ``edges``; component = least entity id."""
+def _least(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where("v > u").join(_least(both), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = _least(edges)
+    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
+
+
+def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node of ``edges`` with a neighbour; component = least node.
+
+    Links hold in both directions; links to oneself or to null are ignored.
+    """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(entity).alias("_id"), F.col(key).alias("_key")).distinct().checkpoint(eager=True)
-    labels = e.select("_id").distinct().withColumn("_label", F.col("_id")).checkpoint(eager=True)
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    pairs = pairs.where(pairs[pairs.columns[2]]).select("u", "v").distinct().checkpoint(eager=True)
+    state = None
     while True:
-        key_labels = e.join(labels, "_id").groupBy("_key").agg(F.min("_label").alias("_kl"))
-        proposed = e.join(key_labels, "_key").groupBy("_id").agg(F.min("_kl").alias("_new"))
-        updated = (
-            labels.join(proposed, "_id", "left")
-            .select("_id", F.least(F.col("_label"), F.coalesce("_new", F.col("_label"))).alias("_label2"), "_label")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_label2") < F.col("_label")).limit(1).count()
-        labels = updated.select("_id", F.col("_label2").alias("_label"))
-        if changed == 0:
+        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+        now = tuple(pairs.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
+        if now == state:
             break
-    return labels.select(F.col("_id").alias(entity), F.col("_label").alias("component"))
+        state = now
+    roots = pairs.select(F.col("v").alias("node")).distinct()
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
+
+
+def connected_components(edges: DataFrame, entity: str = "id", key: str = "key") -> DataFrame:
+    """(entity, component) for entities linked by shared keys; component = least entity id.
+
+    Each entity is linked to the least entity of each of its keys, so a key
+    shared by a huge number of entities forms no pairs.
+    """
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(F.col(entity).alias("id"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
+    links = e.join(e.groupBy("key").agg(F.min("id").alias("least")), "key").where("id <> least")
+    found = linked_components(links, "id", "least")
+    return (
+        e.select("id").distinct().join(found, F.col("id") == F.col("node"), "left")
+        .select(F.col("id").alias(entity), F.coalesce("component", "id").alias("component"))
+    )
