@@ -20,8 +20,11 @@ BLOCK = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODE = _LOWER.astype(np.uint64) + np.uint64(1)
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[32, 9, 10, 11, 12, 13]] = False
+#: Which bytes belong to words: all but white space.
+NOT_BLANK = np.ones(256, dtype=bool)
+NOT_BLANK[[32, 9, 10, 11, 12, 13]] = False
+#: Or letters, digits and all beyond ASCII only, so punctuation is no part of a word.
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 #: An odd base has an inverse modulo 2**64, so a word's hash does not depend on its place.
 _BASE = 0x9E3779B97F4A7C15
@@ -59,7 +62,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[first : offsets[-1] if len(offsets) else 0], offsets - first
 
 
-def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def _blocks(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about BLOCK bytes that end between words."""
     at, end = 0, len(raw)
     while at < end:
@@ -71,7 +74,7 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
             else:
                 size = BLOCK
                 while True:
-                    blanks = np.flatnonzero(~_IS_WORD[raw[at : at + size]])
+                    blanks = np.flatnonzero(~is_word[raw[at : at + size]])
                     if len(blanks):
                         cut = at + int(blanks[-1]) + 1
                         break
@@ -85,16 +88,16 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = cut
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in the column, in order, and the word offsets of its rows."""
     global _tables
     raw, offsets = text_bytes(column)
     hashes, starts = [], []
-    for at, cut in _blocks(raw, offsets):
+    for at, cut in _blocks(raw, offsets, is_word):
         part = raw[at:cut]
         if len(part) >= len(_tables[0]):
             _tables = (_powers(_BASE, len(part) + 1), _powers(_INVERSE, len(part) + 1))
-        inside = _IS_WORD[part]
+        inside = is_word[part]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         lo, hi = np.searchsorted(offsets, (at, cut))
