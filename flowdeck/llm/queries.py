@@ -5,8 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.llm import exact_dedup, licenses, sharding
-from flowdeck.workspace import read_table
+from flowdeck.llm import decontaminate, exact_dedup, jaccard, licenses, packing, sharding, token_codes
+from flowdeck.workspace import fresh_dir, read_table
+
+
+def token_codes_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a store of addressable token codes, as read back from it."""
+    at = fresh_dir(spark, "token-codes")
+    token_codes.write_codes(read_table(spark, data_dir, "documents"), at, token_codes.tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_codes.document_index(spark, at).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or edited, at their best place."""
+    found = decontaminate.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), token_codes.tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
+    return packed.withColumnRenamed("id", "doc_id")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +48,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     docs = read_table(spark, data_dir, "documents")
     return exact_dedup.mark_duplicates(docs, carry=("doc_id",), digest_all=True).withColumnRenamed("digest", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest document that similar texts link it to."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
