@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.llm import decontaminate, exact_dedup, jaccard, licenses, packing, sharding, token_codes
+from flowdeck.llm import decontaminate, exact_dedup, jaccard, licenses, packing, quality, sharding, token_codes
 from flowdeck.workspace import fresh_dir, read_table
 
 
@@ -53,3 +53,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest document that similar texts link it to."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def graded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with grades from a model fitted on the labels: one grade each for good quality and for not being toxic."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    return quality.grade_documents(docs, quality.fit_documents(read_table(spark, data_dir, "documents"), labels))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its chance of the best one, and whether it is kept."""
+    docs = graded(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    return docs.select("doc_id", "expected_grade", "best_grade", (F.col("best_grade") >= quality.KEEP).alias("kept"))

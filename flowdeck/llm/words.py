@@ -88,8 +88,11 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterat
         at = cut
 
 
-def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in the column, in order, and the word offsets of its rows."""
+def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in the column, in order, and the word offsets of its rows.
+
+    With ``beginning``, only so many first bytes of each word count.
+    """
     global _tables
     raw, offsets = text_bytes(column)
     hashes, starts = [], []
@@ -112,6 +115,7 @@ def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK) -> tuple[np.n
         closing = rows[rows > 0] - 1
         last[closing] = inside[closing]
         stop = np.flatnonzero(last) + 1
+        stop = stop if beginning is None else np.minimum(stop, begin + beginning)
         total = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_CODE[part] * _tables[0][: len(part)], out=total[1:])
         hashes.append(mix((total[stop] - total[begin]) * _tables[1][begin]))
