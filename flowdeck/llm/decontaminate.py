@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowdeck.llm.words import ALPHANUMERIC, mix, text_slices, word_hashes
+from flowdeck.workspace import stored
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.25
@@ -228,5 +229,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    leaks = find_passages(docs, benchmark, id_col, text_col).select("id").distinct()
+    leaks = stored(find_passages(docs, benchmark, id_col, text_col).select("id").distinct(), "leaks")
     return docs.join(leaks, docs[id_col] == leaks["id"], "left_anti")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowdeck.workspace import fresh_dir
+from flowdeck.workspace import stored
 
 #: Characters of the text in the second key.
 PREFIX = 256
@@ -43,7 +43,6 @@ def mark_duplicates(
     id comes after all others; of repeated rows with one id, exactly one
     stays.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     carry = tuple(docs.columns) if carry is None else carry
     text = normalized(F.col(text_col))
     keyed = docs.select(
@@ -53,15 +52,13 @@ def mark_duplicates(
     # One narrow pass finds the lengths, then the prefixes, that several rows share.
     counts = keyed.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("rows"))
     lengths = counts.groupBy("length").agg(F.sum("rows").alias("same_length")).where("same_length > 1")
-    groups_at = fresh_dir(spark, "dedup-groups")
-    counts.where("rows > 1").join(lengths, "length", "left_semi").select("length", "prefix", F.lit(True).alias("shared")).write.parquet(groups_at)
+    shared = counts.where("rows > 1").join(lengths, "length", "left_semi").select("length", "prefix", F.lit(True).alias("shared"))
 
     whole = F.sha2("text", 256)
-    rows_at = fresh_dir(spark, "dedup-rows")
-    keyed.join(spark.read.parquet(groups_at), ["length", "prefix"], "left").select(
+    rows = keyed.join(stored(shared, "dedup-groups"), ["length", "prefix"], "left").select(
         "row", "id", "shared", F.monotonically_increasing_id().alias("tag"), (whole if digest_all else F.when(F.col("shared"), whole)).alias("digest")
-    ).write.parquet(rows_at)
-    rows = spark.read.parquet(rows_at)
+    )
+    rows = stored(rows, "dedup-rows")
 
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "tag")).alias("first")
     classes = rows.where("shared").groupBy("digest").agg(first, F.count(F.lit(1)).alias("group_size"))

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from flowdeck.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from flowdeck.operators.graph import linked_components
-from flowdeck.workspace import fresh_dir
+from flowdeck.workspace import stored
 
 #: Each size band covers sizes up to this many times its least size.
 BAND = 16
@@ -167,29 +167,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingle; one without words, or null, links with nothing.  Repeated rows
     and repeated ids are documents of their own.  Ids are whole numbers.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def stored(df: DataFrame, label: str) -> DataFrame:
-        df.write.parquet(at := fresh_dir(spark, f"similar-{label}"))
-        return spark.read.parquet(at)
-
-    summary = stored(texts.mapInArrow(_summaries, "id long, node long, size long, is_doc boolean"), "summaries")
+    summary = stored(texts.mapInArrow(_summaries, "id long, node long, size long, is_doc boolean"), "similar-summaries")
     members = summary.where("is_doc")
     least_often = max(3, COMMON * members.count())
     often = summary.where("NOT is_doc").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least_often).select("node")
     common = np.sort(np.array([r.node for r in often.toLocalIterator()], dtype=np.int64).view(np.uint64))
 
     keys = texts.select("text").mapInArrow(_keys(common), "key long, node long")
-    meetings = stored(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meetings, "key long, leader long, node long"), "meetings")
+    meetings = stored(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meetings, "key long, leader long, node long"), "similar-meetings")
 
     involved = meetings.select("node").union(meetings.select("leader")).distinct()
     sources = members.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(involved, "node").select("id").distinct()
-    sets = stored(texts.join(sources, "id", "left_semi").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "sets")
+    sets = stored(texts.join(sources, "id", "left_semi").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "similar-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         x, y = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "x"), ("b", "y")))
-        return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long"), "links")
+        return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long"), "similar-links")
 
     links = verify(meetings.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     groups = linked_components(links)
@@ -197,12 +192,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Keys with three or more nodes: compare further where they lie in several groups.
     rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
     crowded = meetings.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
-    rest = stored(meetings.join(crowded, "key").select("key", "node", rank.alias("rank")), "rest")
+    rest = stored(meetings.join(crowded, "key").select("key", "node", rank.alias("rank")), "similar-rest")
     done, width = 0, 1
     while True:
         labelled = rest.where(F.col("rank") > done).join(groups, "node", "left").select("key", "node", "rank", F.coalesce("component", "node").alias("component"))
         open_keys = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-        rest = stored(labelled.join(open_keys, "key"), "rest")
+        rest = stored(labelled.join(open_keys, "key"), "similar-rest")
         if rest.isEmpty():
             break
         first = rest.where(F.col("rank") <= done + width).select("key", F.col("node").alias("a"), F.col("rank").alias("ra"), F.col("component").alias("ca"))
@@ -222,4 +217,5 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, to a smaller id."""
     dropped = similar_groups(docs, id_col, text_col).where("id <> component_id").select("id").distinct()
+    dropped = stored(dropped, "similar-dropped")
     return docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")

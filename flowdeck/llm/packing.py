@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowdeck.llm.tokens import encoder
 from flowdeck.llm.words import text_slices
-from flowdeck.workspace import fresh_dir
+from flowdeck.workspace import stored
 
 #: Pieces per group, islands per group, rounds with an exchange between, and generations in each.
 GROUP, ISLANDS, ROUNDS, GENERATIONS = 2048, 2, 2, 12
@@ -109,7 +109,6 @@ def _bins(numbers: bytes) -> list[list[int]]:
 
 def _pack_level(items: DataFrame, capacity: int, groups: int, level: int) -> DataFrame:
     """Best solution of each group: ``team``, ``tags``, ``sizes``, ``solution``."""
-    spark = items.sparkSession
 
     def found(team: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("tag")
@@ -132,8 +131,7 @@ def _pack_level(items: DataFrame, capacity: int, groups: int, level: int) -> Dat
     schema = "team long, island int, tags binary, sizes binary, solutions array<binary>"
     state = items.withColumn("team", F.pmod(F.xxhash64("tag", F.lit(level)), F.lit(groups))).groupBy("team").applyInPandas(found, schema + ", guest binary")
     for round_ in range(ROUNDS):
-        state.mapInPandas(live(round_), schema + ", score long, fill double").write.parquet(at := fresh_dir(spark, f"packing-{level}-{round_}"))
-        state = spark.read.parquet(at)
+        state = stored(state.mapInPandas(live(round_), schema + ", score long, fill double"), f"packing-{level}-{round_}")
         if round_ < ROUNDS - 1:
             elite = state.select("team", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("solutions")[0].alias("guest"))
             state = state.drop("score", "fill").join(elite, ["team", "island"])
@@ -146,7 +144,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     A sequence's id is the least tag in it; its pieces lie one after another.
     """
-    spark = pieces.sparkSession
     placed = pieces.where(F.col("length") >= capacity).select("tag", F.col("tag").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     items, level = pieces.where(F.col("length") < capacity).select("tag", "length"), 0
     while count := items.count():
@@ -164,8 +161,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                     yield pd.concat(rows)
 
         schema = "tag long, length long, sequence_id long, offset long, again boolean"
-        _pack_level(items, capacity, groups, level).mapInPandas(lay, schema).write.parquet(at := fresh_dir(spark, f"packed-{level}"))
-        done = spark.read.parquet(at)
+        done = stored(_pack_level(items, capacity, groups, level).mapInPandas(lay, schema), f"packed-{level}")
         placed = placed.unionByName(done.where("NOT again").select("tag", "sequence_id", "offset"))
         items, level = done.where("again").select("tag", "length"), level + 1
     return placed
@@ -198,7 +194,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     Null and empty texts are an end id only; repeated rows are packed each.
     An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("tag", F.monotonically_increasing_id()).write.parquet(at := fresh_dir(spark, "pieces"))
-    pieces = spark.read.parquet(at)
+    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("tag", F.monotonically_increasing_id()), "pieces")
     return pieces.join(pack(pieces.select("tag", "length"), capacity), "tag").drop("tag")

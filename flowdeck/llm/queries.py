@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.llm import decontaminate, exact_dedup, jaccard, licenses, packing, quality, sharding, token_codes
+from flowdeck.llm import decontaminate, exact_dedup, html_text, jaccard, licenses, packing, quality, secret_scan, sharding, token_codes
 from flowdeck.workspace import fresh_dir, read_table
 
 
@@ -65,3 +65,18 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, its chance of the best one, and whether it is kept."""
     docs = graded(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
     return docs.select("doc_id", "expected_grade", "best_grade", (F.col("best_grade") >= quality.KEEP).alias("kept"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, and all places as kind:start:end."""
+    found = secret_scan.scan_documents(read_table(spark, data_dir, "documents"))
+    by_pattern = F.filter("findings", lambda x: x["kind"] != "model")
+    places = lambda findings: F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    kinds = F.transform("findings", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts[:3], F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"), counts[3])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

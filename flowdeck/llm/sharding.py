@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowdeck.workspace import fresh_dir
+from flowdeck.workspace import fresh_dir, stored
 
 #: Virtual slots; fixed for the life of a data set.
 SLOTS = 4096
@@ -98,7 +98,5 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     Repeated rows are records of their own.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    at = fresh_dir(spark, "shard-records")
-    in_slots(docs, id_col, text_col).write.parquet(at)
-    records = spark.read.parquet(at)
+    records = stored(in_slots(docs, id_col, text_col), "shard-records")
     return place(records, save_map(spark, assign(slot_bytes(records), shards), fresh_dir(spark, "slot-map"), 1))
