@@ -1,9 +1,9 @@
 """Fast encoding of whole texts with a tokenizer file.
 
 A blank followed by a visible character always begins a new piece for these
-tokenizers, so a text may be cut there, and each different word needs encoding
-once.  The ids of words seen are kept as bytes; a text's ids are joined from
-them.
+tokenizers, and so does punctuation after letters.  A text may be cut there,
+and each different word needs encoding once.  The ids of words seen are kept
+as bytes; a text's ids are joined from them.
 """
 
 from __future__ import annotations
@@ -17,28 +17,52 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r" (?=\S)")
+#: Letters and the punctuation that ends them.
+_ENDING = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
-    #: Words remembered per process, about 200 bytes each.
+    #: Words remembered per process, about 200 bytes each: the latest half and those they displaced.
     MOST_WORDS = 1_000_000
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        #: Whether capitals are encoded like small letters.
+        self.caseless = self.tokenizer.encode("AB", add_special_tokens=False).ids == self.tokenizer.encode("ab", add_special_tokens=False).ids
         self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> Iterable[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype="<u2" if self.narrow else "<u4").tobytes()
+    def _ids(self, texts: Iterable[str]) -> Iterable[bytes]:
+        for encoding in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False):
+            yield np.array(encoding.ids, dtype=self.kind).tobytes()
 
-    @property
-    def narrow(self) -> bool:
-        """Whether two bytes hold every id."""
-        return self.tokenizer.get_vocab_size() <= 1 << 16
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that ``seen`` has the ids of each word after a blank."""
+        if len(self.seen) > self.MOST_WORDS // 2:
+            self.seen, self.older = {}, self.seen
+        seen, older = self.seen, self.older
+        parts = {}
+        for word in words.difference(seen):
+            if (ids := older.get(word)) is not None:
+                seen[word] = ids
+                continue
+            match = _ENDING.fullmatch(word)
+            stem, ending = match.groups() if match and match[1].isalpha() else (word, "")
+            parts[word] = (stem.lower() if self.caseless and stem.isascii() else stem, ending)
+        endings = {ending for _, ending in parts.values()}.difference(self.endings)
+        self.endings.update(zip(endings, self._ids(endings), strict=True))
+        stems = {stem for stem, _ in parts.values()}.difference(seen)
+        known = {stem: older[stem] for stem in stems if stem in older}
+        seen.update(known)
+        stems.difference_update(known)
+        seen.update(zip(stems, self._ids(" " + stem for stem in stems), strict=True))
+        seen.update({word: seen[stem] + self.endings[ending] for word, (stem, ending) in parts.items()})
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null is empty."""
@@ -48,14 +72,9 @@ class WordEncoder:
         if odd:  # runs of blanks: cut before visible characters only
             split = [parts if odd.isdisjoint(parts[1:]) else _CUT.split(text or "") for text, parts in zip(texts, split, strict=True)]
             words = set().union(*(parts[1:] for parts in split))
-        seen = self.seen
-        if len(seen) > self.MOST_WORDS:
-            self.seen = seen = {word: seen[word] for word in words if word in seen}
-        new = [word for word in words if word not in seen]
-        seen.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-        heads = self._ids([parts[0] for parts in split])
-        kind = "<u2" if self.narrow else "<u4"
-        return [np.frombuffer(head + b"".join(map(seen.__getitem__, parts[1:])), dtype=kind).astype("<u4") for head, parts in zip(heads, split, strict=True)]
+        self._learn(words)
+        heads, seen = self._ids([parts[0] for parts in split]), self.seen
+        return [np.frombuffer(head + b"".join(map(seen.__getitem__, parts[1:])), dtype=self.kind).astype("<u4") for head, parts in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
