@@ -20,7 +20,9 @@ in any fixed order of cell contents.  Those cells are the join keys.
   comparisons, with more and more of their documents, until every pair is
   either in one group or compared.  Thousands of near copies therefore cost
   thousands of comparisons, not millions.
-* Candidates are verified on the complete shingle sets.
+* A second sketch has one parity bit per hash bucket.  Sketches of candidates
+  that differ in more bits than the sizes allow rule them out without a look
+  at the texts.  The others are verified on their complete shingle sets.
 
 Documents with equal shingle sets are one node.  Nodes and shingles are
 64-bit hashes.
@@ -43,9 +45,11 @@ from flowdeck.workspace import stored
 BAND = 16
 #: Cells of a band's sketches, as a multiple of its greatest size.
 ROOM = 4
-#: A shingle is common from this share of documents on, so at most a thousand
-#: times the mean number of shingles are; their list is sent to every task.
-COMMON = 0.001
+#: The most frequent shingles count as common, so many at most; their list is
+#: sent to every task (8 MB).
+COMMON = 1_000_000
+#: Times a shingle must have been seen in the company of itself, within slices of the corpus.
+OFTEN = 4
 
 
 def shingle_sets(batch: pa.RecordBatch, column: str = "text", size: int = 5) -> list[np.ndarray]:
@@ -88,21 +92,42 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each of at least twice as many buckets."""
+    buckets = max(1 << (2 * len(shingles)).bit_length(), 64)
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """Differing bits of two parity sketches; the longer one is folded to the shorter's buckets."""
+    x, y = sorted((np.frombuffer(s, dtype=np.uint8) for s in (a, b)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that their sizes and parity sketches do not rule out."""
+    for batch in batches:
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        near = [7 * bits_apart(x.as_buffer(), y.as_buffer()) <= size for x, y, size in zip(batch.column("bits_a"), batch.column("bits_b"), sizes, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its node and set size; per slice its common shingles with their counts."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=8 << 20):
         sets = shingle_sets(batch)
         count = len(sets)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").cast(pa.int64()), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array([True] * count)],
-            names=["id", "node", "size", "is_doc"],
+            [batch.column("id").cast(pa.int64()), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array([parity_bits(x) for x in sets], pa.binary()), pa.array([True] * count)],
+            names=["id", "node", "size", "bits", "is_doc"],
         )
         if count:
             shingle, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times >= max(3, 2 * COMMON * count)
+            often = times >= 2
             n = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.int64()), pa.array(shingle[often].view(np.int64)), pa.array(times[often]), pa.array([False] * n)], names=["id", "node", "size", "is_doc"]
+                [pa.nulls(n, pa.int64()), pa.array(shingle[often].view(np.int64)), pa.array(times[often]), pa.nulls(n, pa.binary()), pa.array([False] * n)], names=["id", "node", "size", "bits", "is_doc"]
             )
 
 
@@ -169,22 +194,32 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    summary = stored(texts.mapInArrow(_summaries, "id long, node long, size long, is_doc boolean"), "similar-summaries")
+    summary = stored(texts.mapInArrow(_summaries, "id long, node long, size long, bits binary, is_doc boolean"), "similar-summaries")
     members = summary.where("is_doc")
-    least_often = max(3, COMMON * members.count())
-    often = summary.where("NOT is_doc").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= least_often).select("node")
-    common = np.sort(np.array([r.node for r in often.toLocalIterator()], dtype=np.int64).view(np.uint64))
+    often = summary.where("NOT is_doc").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= OFTEN)
+    common = np.sort(often.orderBy(F.desc("n"), "node").limit(COMMON).select("node").toArrow().column("node").to_numpy().view(np.uint64))
 
     keys = texts.select("text").mapInArrow(_keys(common), "key long, node long")
     meetings = stored(keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_meetings, "key long, leader long, node long"), "similar-meetings")
 
-    involved = meetings.select("node").union(meetings.select("leader")).distinct()
-    sources = members.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(involved, "node").select("id").distinct()
-    sets = stored(texts.join(sources, "id", "left_semi").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "similar-sets")
+    nodes = stored(members.where("size > 0").groupBy("node").agg(F.min("id").alias("source"), F.first("size").alias("size"), F.first("bits").alias("bits")), "similar-nodes")
+    sets = None
 
     def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs that link."""
+        nonlocal sets
+        a, b = (nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("bits").alias(f"bits_{n}")) for n in ("a", "b"))
+        fitting = pairs.join(a, "a").join(b.withColumnRenamed("size_b", "other"), "b").where("4 * size_a >= 3 * other AND 4 * other >= 3 * size_a")
+        pairs = stored(fitting.withColumnRenamed("other", "size_b").mapInArrow(_possible, "a long, b long"), "similar-pairs")
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = stored((wanted.join(sets, "node", "left_anti") if sets else wanted).join(nodes, "node").select(F.col("source").alias("id")).distinct(), "similar-sources")
+        if not wanted.isEmpty():
+            found = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "similar-sets")
+            sets = sets.union(found) if sets else found
+        elif sets is None:
+            return pairs
         x, y = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "x"), ("b", "y")))
-        return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long"), "similar-links")
+        return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long").distinct(), "similar-links")
 
     links = verify(meetings.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     groups = linked_components(links)
@@ -193,7 +228,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
     crowded = meetings.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
     rest = stored(meetings.join(crowded, "key").select("key", "node", rank.alias("rank")), "similar-rest")
-    done, width = 0, 1
+    done, width = 0, 16
     while True:
         labelled = rest.where(F.col("rank") > done).join(groups, "node", "left").select("key", "node", "rank", F.coalesce("component", "node").alias("component"))
         open_keys = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
@@ -207,7 +242,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             links = links.union(more)
             groups = linked_components(links)
         rest = rest.select("key", "node", "rank")
-        done, width = done + width, width * 8
+        done, width = done + width, width * 16
 
     labelled = members.join(groups, "node", "left").select("id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     least = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
