@@ -295,15 +295,15 @@ def balance_stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     The exact median comes from global positions (the middle one or two rows
     of each status in balance order), not from gathering a status's values.
     """
-    a = (
-        _accounts(spark, data_dir)
-        .where(F.col("balance").isNotNull())
-        .select("id", "status", "balance", age_days(F.col("opened_at")).alias("age"))
-    )
-    stats = a.groupBy("status").agg(
-        F.count(F.lit(1)).alias("n"),
+    every = _accounts(spark, data_dir).select("id", "status", "balance", age_days(F.col("opened_at")).alias("age"))
+    a = every.where(F.col("balance").isNotNull())
+    balance = F.when(F.col("age").isNotNull(), F.col("balance").cast("double"))
+    age = F.when(F.col("balance").isNotNull(), F.col("age").cast("double"))
+    stats = every.groupBy("status").agg(
+        F.count("balance").alias("n"),
         F.stddev_samp(F.col("balance").cast("double")).alias("sd"),
-        F.corr(F.col("balance").cast("double"), F.col("age").cast("double")).alias("corr"),
+        # The correlation by its definition: null, not an error, when one side is constant.
+        F.try_divide(F.covar_pop(balance, age), F.stddev_pop(balance) * F.stddev_pop(age)).alias("corr"),
     )
     numbered = number_rows(
         a.select("status", "balance", "id"),
@@ -321,10 +321,10 @@ def balance_stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BALANCE_STATS_BY_STATUS_SQL = """
-SELECT status, count(*) AS n, stddev_samp(CAST(balance AS DOUBLE)) AS sd,
+SELECT status, count(balance) AS n, stddev_samp(CAST(balance AS DOUBLE)) AS sd,
   median(CAST(balance AS DOUBLE)) AS median,
   corr(CAST(balance AS DOUBLE), CAST(floor(date_diff('microsecond', opened_at, TIMESTAMP '2026-07-01 00:00:00') / 86400000000.0) AS DOUBLE)) AS corr
-FROM accounts WHERE balance IS NOT NULL GROUP BY status
+FROM accounts GROUP BY status
 """
 
 
@@ -411,8 +411,8 @@ WHERE pos BETWEEN 21 AND 40
 
 
 def accounts_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of accounts."""
-    return _accounts(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable sample of accounts, chosen by a hash of id and seed, however the files are split."""
+    return _accounts(spark, data_dir).where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 GRID_STATUSES = ("open", "closed", "frozen")

@@ -334,8 +334,9 @@ def people_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = out_dir or fresh_dir(spark, "feed-checked")
     classified = classify_feed(_people(spark, data_dir), _users(spark, data_dir))
     target = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    write_parquet(classified.withColumn("table", target), root, partition_by=["table"])
-    written = read_parquet(spark, root)
+    checked = classified.withColumn("table", target)
+    write_parquet(checked, root, partition_by=["table"])
+    written = spark.read.schema(checked.schema).parquet(root)
     # At most six reasons (null included): a bounded result for the log.
     for row in reason_counts(written).collect():
         log.info("feed rows with reason %s: %d", row["reason"] or "none", row["rows"])
@@ -416,18 +417,26 @@ def address_history(people: DataFrame) -> DataFrame:
     )
 
 
+ADDRESS_ROW = ("id", "changed_at", "source_file", "address")
 HISTORY_DDL = "id bigint, version int, address string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
 
 
 def people_address_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Build the address history from the feed and merge it into a history table
-    keyed by (id, version); the new table version is returned."""
+    keyed by (id, version); the new table version is returned.
+
+    The distinct feed rows are kept beside the table, since a late row may
+    split an older version; persons in the new feed are rebuilt from them."""
     root = table_dir or fresh_dir(spark, "address-history")
-    current = read_current(spark, root, HISTORY_DDL)
-    history = address_history(_people(spark, data_dir))
+    current = read_current(spark, f"{root}/versions", HISTORY_DDL)
+    feed = _people(spark, data_dir).where(F.col("address").isNotNull()).select(*ADDRESS_ROW)
+    known = read_current(spark, f"{root}/rows", "id bigint, changed_at timestamp_ntz, source_file string, address string")
+    rows = read_parquet(spark, commit_version(known.unionByName(feed).distinct(), f"{root}/rows"))
+    touched = feed.select("id").distinct()
+    history = address_history(rows.join(touched, rows["id"].eqNullSafe(touched["id"]), "left_semi"))
     # Rebuilt ids replace their old versions; ids absent from this feed keep theirs.
     kept = current.join(history.select("id").distinct(), "id", "left_anti")
-    path = commit_version(kept.unionByName(history), root)
+    path = commit_version(kept.unionByName(history), f"{root}/versions")
     return read_parquet(spark, path)
 
 
@@ -500,9 +509,17 @@ def merge_feed_addresses(users: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def users_address_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge newer feed addresses into the users table by id (a new table version)."""
+    """Merge newer feed addresses into the users table by id (a new table version).
+
+    Users merged before start from their stored row; ``changed`` stays true
+    for those that any feed has changed."""
     root = table_dir or fresh_dir(spark, "users-merged")
-    merged = merge_feed_addresses(_users(spark, data_dir), _people(spark, data_dir))
+    stored = read_current(spark, root, USERS_MERGED_DDL)
+    users = _users(spark, data_dir)
+    start = stored.drop("changed").unionByName(users.join(stored.select("id"), "id", "left_anti").select(*stored.drop("changed").columns))
+    before = stored.where("changed").select("id", F.lit(True).alias("_before")).distinct()
+    merged = merge_feed_addresses(start, _people(spark, data_dir)).join(before, "id", "left")
+    merged = merged.withColumn("changed", F.col("changed") | F.coalesce("_before", F.lit(False))).drop("_before")
     path = commit_version(merged, root)
     return read_parquet(spark, path)
 
@@ -578,7 +595,7 @@ def people_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str |
     path = out_dir or fresh_dir(spark, "people-by-drop")
     p = _people(spark, data_dir).withColumn("drop_date", drop_date(F.col("source_file")))
     write_parquet(p.hint("rebalance", "drop_date"), path, partition_by=["drop_date"])
-    return read_parquet(spark, path).select(*PEOPLE_COLUMNS, F.col("drop_date").cast("date"))
+    return spark.read.schema(p.schema).parquet(path).select(*PEOPLE_COLUMNS, "drop_date")
 
 
 PEOPLE_PARTITIONED_WRITE_SQL = """

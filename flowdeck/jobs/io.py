@@ -59,7 +59,7 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "events")
     path = fresh_dir(spark, "parquet-by-type")
     write_parquet(df.hint("rebalance", "event_type"), path, partition_by=["event_type"])
-    return read_parquet(spark, path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 CUSTOMER_TABLE_SQL = "SELECT * FROM customer"

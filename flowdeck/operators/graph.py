@@ -10,8 +10,7 @@ Both keep components as they are and shorten paths by about half, so a chain
 of n nodes closes in about log n rounds, and what remains is one star per
 component.  Least neighbours are grouped minimums, reduced before the
 shuffle, and joined back, so a node with very many neighbours is not gathered
-in one task.  Each round is checkpointed to the session's checkpoint folder:
-a round restarts from the previous one after an executor loss.
+in one task.  Each round is written to the session's checkpoint folder: a round restarts from the previous one after an executor loss.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowdeck.workspace import checkpoint_root
+from flowdeck.workspace import stored
 
 
 def _least(pairs: DataFrame) -> DataFrame:
@@ -42,12 +41,10 @@ def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame
 
     Links hold in both directions; links to oneself or to null are ignored.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    pairs = pairs.where(pairs[pairs.columns[2]]).select("u", "v").distinct().checkpoint(eager=True)
+    pairs = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     state = None
     while True:
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+        pairs = stored(_small_star(_large_star(pairs)), "components")
         now = tuple(pairs.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
         if now == state:
             break
@@ -62,8 +59,7 @@ def connected_components(edges: DataFrame, entity: str = "id", key: str = "key")
     Each entity is linked to the least entity of each of its keys, so a key
     shared by a huge number of entities forms no pairs.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(entity).alias("id"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
+    e = stored(edges.select(F.col(entity).alias("id"), F.col(key).alias("key")).distinct(), "entity-keys")
     links = e.join(e.groupBy("key").agg(F.min("id").alias("least")), "key").where("id <> least")
     found = linked_components(links, "id", "least")
     return (

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowdeck.sinks.files import write_file
+from flowdeck.sinks.files import full_path, overlap, write_file
 from flowdeck.sinks.jdbc import append_jdbc
 from flowdeck.sources.files import read_file
 from flowdeck.sources.jdbc import JdbcProfile, read_jdbc
@@ -157,7 +157,19 @@ class Dataflow:
                 aliases.pop(step.name.lower(), None)
         return inputs
 
+    def check_paths(self, spark: SparkSession) -> None:
+        """Raise when a sink would write over, into or around a folder that an earlier source reads."""
+        read: list[tuple[str, str]] = []
+        for step in self.steps:
+            if isinstance(step, SourceStep) and step.path:
+                read.append((step.name, full_path(spark, step.path)))
+            elif isinstance(step, SinkStep) and step.path:
+                for name, path in read:
+                    if overlap(full_path(spark, step.path), path):
+                        raise ValueError(f"refusing to overwrite {step.path} in step {step.name}: source {name} reads from {path}")
+
     def run(self, spark: SparkSession) -> DataflowResult:
+        self.check_paths(spark)
         sink_inputs = self._sink_inputs()
         remaining: dict[str, int] = {}
         for name in sink_inputs:
@@ -187,6 +199,9 @@ class Dataflow:
                 else:
                     target = sink_inputs[sink_no]
                     sink_no += 1
+                    if step.input is None and target not in datasets and last_sql:
+                        target = last_sql  # the latest statement defined a function and has no rows
+                        remaining[target] = remaining.get(target, 0) + 1
                     if not target or target not in datasets:
                         raise KeyError(
                             f"step {step.name}: dataset {step.input or last_sql!r} is not bound"

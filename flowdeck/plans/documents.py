@@ -55,7 +55,10 @@ def variant_text(v: Column) -> Column:
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed object, null unless the body is one JSON object)
     and ``valid_json`` (the body parses as JSON at all)."""
-    parsed = F.try_parse_json(F.col(body))
+    text = F.col(body)
+    # The parser stops after the first value; inside brackets and braces, anything after it is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    parsed = F.when(whole, F.try_parse_json(text))
     return docs.withColumn("_parsed", parsed).select(
         "*",
         F.col("_parsed").isNotNull().alias("valid_json"),

@@ -9,25 +9,31 @@ the input before it is read, so such a write is rejected up front.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 from flowdeck.sources.files import NULL_MARKER, TIMESTAMP_FORMAT, TIMESTAMP_NTZ_FORMAT
 
 
-def _norm(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return "/" + path.lstrip("/").rstrip("/")
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and working folder, up to the first wildcard."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(re.split(r"[*?{\[]", path)[0] or ".")
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jpath).toString().rstrip("/")
+
+
+def overlap(a: str, b: str) -> bool:
+    """Whether one of two full paths is or contains the other."""
+    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
 def guard_overwrite(df: DataFrame, path: str) -> None:
     """Raise when ``path`` is, contains, or lies inside a file read by ``df``."""
-    target = _norm(path)
+    spark = df.sparkSession
+    target = full_path(spark, path)
     for f in df.inputFiles():
-        src = _norm(f)
-        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
+        if overlap(re.sub(r"^file:/+", "file:/", unquote(f)), target):
             raise ValueError(f"refusing to overwrite {path}: the dataset reads from it ({f})")
 
 
@@ -52,6 +58,7 @@ def write_csv(
     sep: str = ",",
     mode: str = "overwrite",
     exact: bool = False,
+    partition_by: list[str] | None = None,
     **options: str,
 ) -> None:
     """Write CSV; by default replaces the folder and writes a header line."""
@@ -62,7 +69,7 @@ def write_csv(
         writer = writer.options(**exact_text_write_options())
     if options:
         writer = writer.options(**options)
-    writer.csv(path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 
 
 def write_dat(
@@ -78,7 +85,7 @@ def write_dat(
     write_csv(df, path, header=header, sep=sep, mode=mode, exact=exact, **options)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None, **options: str) -> None:
     """Write JSON Lines with explicit nulls and microsecond timestamps."""
     if mode == "overwrite":
         guard_overwrite(df, path)
@@ -90,7 +97,7 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", **options:
     )
     if options:
         writer = writer.options(**options)
-    writer.json(path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).json(path)
 
 
 def write_parquet(
@@ -124,11 +131,11 @@ def write_file(
     """Write by format name, matched in any case; unknown formats raise."""
     fmt = file_format.lower()
     if fmt == "csv":
-        write_csv(df, path, header=header, sep=sep or ",", mode=mode or "overwrite", **options)
+        write_csv(df, path, header=header, sep=sep or ",", mode=mode or "overwrite", partition_by=partition_by, **options)
     elif fmt == "dat":
-        write_dat(df, path, header=header, sep=sep or ",", mode=mode or "overwrite", **options)
+        write_dat(df, path, header=header, sep=sep or ",", mode=mode or "overwrite", partition_by=partition_by, **options)
     elif fmt == "json":
-        write_json(df, path, mode=mode or "errorifexists", **options)
+        write_json(df, path, mode=mode or "errorifexists", partition_by=partition_by, **options)
     elif fmt == "parquet":
         write_parquet(df, path, mode=mode or "errorifexists", partition_by=partition_by, **options)
     else:

@@ -53,7 +53,7 @@ class JdbcProfile:
 
 def load_profile(ini_path: str, section: str) -> JdbcProfile:
     """Read a connection profile from a section of an INI file."""
-    parser = configparser.ConfigParser()
+    parser = configparser.ConfigParser(interpolation=None)
     if not parser.read(ini_path):
         raise FileNotFoundError(f"connection profile file not found: {ini_path}")
     if section not in parser:

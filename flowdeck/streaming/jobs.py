@@ -30,11 +30,15 @@ RUN_STATUS_DDL = (
 DAILY_COUNTS_DDL = "day_start timestamp_ntz, day_end timestamp_ntz, rows bigint"
 
 
+#: Files count as new however old they are; by default a file a week older than the newest is skipped.
+ANY_AGE = "36500d"
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream a named Parquet table of a data folder (a file or a folder of files)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     folder = f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -50,6 +54,7 @@ def drops_stream(spark: SparkSession, drops_dir: str, max_files: int | None = No
         .option("header", "true")
         .options(**exact_text_read_options())
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

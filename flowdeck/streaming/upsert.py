@@ -1,22 +1,23 @@
 """Exactly-once upserts of micro-batches into versioned tables.
 
 Each micro-batch is merged with the table's current version and written as
-version ``batch_id + 1``.  The query's checkpoint records which input has
-been consumed; if the query stops after writing a version but before
-recording its progress, the restarted query replays that batch id, finds the
-committed version and skips it, so no batch is applied twice and none is
-lost.  Checkpoints and tables belong on shared storage.
+the next version, named for the query and the batch.  The query's checkpoint
+records which input has been consumed; if the query stops after writing a
+version but before recording its progress, the restarted query replays that
+batch, finds its version and skips it.  A query with a new checkpoint is
+another query, whose batches are all applied.  Checkpoints and tables belong on shared storage.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowdeck.operators.merge import commit_version, read_current
+from flowdeck.operators.merge import commit_version, committed, read_current
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -46,10 +47,14 @@ def start_upsert(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        tag = f"{query}-{batch_id}"
+        if committed(spark, table_root, tag):
+            return
         rows = prepare(batch) if prepare else batch
         current = read_current(spark, table_root, schema)
         merged = merge(current, rows.select(*[F.col(c) for c in current.columns]))
-        commit_version(merged, table_root, version=batch_id + 1)
+        commit_version(merged, table_root, tag=tag)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:

@@ -64,8 +64,8 @@ def test_latest_per_key_is_order_independent(spark):
 def test_versions_commit_and_skip_replayed_batches(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     df = spark.createDataFrame([(1,)], "k int")
-    p1 = commit_version(df, root, version=1)
-    assert commit_version(spark.createDataFrame([(2,)], "k int"), root, version=1) == p1
+    p1 = commit_version(df, root, tag="first")
+    assert commit_version(spark.createDataFrame([(2,)], "k int"), root, tag="first") == p1
     assert current_version(spark, root) == p1
     p2 = commit_version(spark.createDataFrame([(3,)], "k int"), root)
     assert current_version(spark, root) == p2
