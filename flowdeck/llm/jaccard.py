@@ -119,7 +119,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(batch)
         count = len(sets)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").cast(pa.int64()), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array([parity_bits(x) for x in sets], pa.binary()), pa.array([True] * count)],
+            [batch.column("id").cast(pa.int64()), pa.array([node_of(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array([parity_bits(x) for x in sets], pa.binary()), pa.array([True] * count, pa.bool_())],
             names=["id", "node", "size", "bits", "is_doc"],
         )
         if count:
@@ -127,7 +127,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             often = times >= 2
             n = int(often.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.int64()), pa.array(shingle[often].view(np.int64)), pa.array(times[often]), pa.nulls(n, pa.binary()), pa.array([False] * n)], names=["id", "node", "size", "bits", "is_doc"]
+                [pa.nulls(n, pa.int64()), pa.array(shingle[often].view(np.int64)), pa.array(times[often]), pa.nulls(n, pa.binary()), pa.array([False] * n, pa.bool_())], names=["id", "node", "size", "bits", "is_doc"]
             )
 
 

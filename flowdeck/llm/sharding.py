@@ -54,7 +54,8 @@ def assign(weights: Mapping[int, int], shards: int, current: Mapping[int, int] |
     for mine in owned:
         mine.sort()
         load = sum(weight for weight, _ in mine)
-        while load > mean * (1 + slack) and mine[0][0] <= load - mean:
+        too_full = load > mean * (1 + slack)
+        while too_full and mine and mine[0][0] <= load - mean:
             at = bisect.bisect_right(mine, (load - mean, slots)) - 1
             load -= mine[at][0]
             free.append(mine.pop(at))
