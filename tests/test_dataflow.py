@@ -51,7 +51,7 @@ def people_csv(spark):
 def _doc(people_csv, csv_out, table, **over):
     from flowdeck.jobs.report import report_document
 
-    doc = report_document(people_csv, ",", csv_out, table)
+    doc = report_document(people_csv, ",", csv_out, table, feed_schema="id int, firstname string, lastname string, address string")
     doc.update(over)
     return doc
 
@@ -59,7 +59,7 @@ def _doc(people_csv, csv_out, table, **over):
 def test_report_workflow_delivers_same_rows_to_both_sinks(spark, db, people_csv):
     out = _dir()
     run = run_workflow(spark, _doc(people_csv, out, "report_a"), profiles={"warehouse": db})
-    got = sorted([tuple(r) for r in run.result["TRANSFORM_DF3"].collect()], key=str)
+    got = sorted([tuple(r) for r in run.result["report"].collect()], key=str)
     assert got == EXPECTED
     written = read_csv(spark, out, schema="firstname string, lastname string, name string, balance decimal(12,2), email string, address string")
     assert sorted([tuple(r) for r in written.collect()], key=str) == EXPECTED
@@ -85,7 +85,7 @@ def test_legacy_category_and_typeless_transform(spark, db, people_csv):
     doc["TASK_NAME"][1]["TASK_CATEGORY"] = "DataBase"
     del doc["TASK_NAME"][3]["TASK_CATEGORY"]
     run = run_workflow(spark, doc, profiles={"warehouse": db})
-    assert sorted([tuple(r) for r in run.result["TRANSFORM_DF3"].collect()], key=str) == EXPECTED
+    assert sorted([tuple(r) for r in run.result["report"].collect()], key=str) == EXPECTED
 
 
 def test_sink_writes_the_named_input(spark, tmp_path):
