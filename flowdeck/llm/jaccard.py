@@ -15,14 +15,15 @@ in any fixed order of cell contents.  Those cells are the join keys.
 * The order puts cells that hold only very common shingles, and empty cells,
   last.  Passages that many documents share then rarely become keys.  The
   order changes the work, never the result.
-* Of the documents that share a key, each is first compared with the least
-  one.  Only keys whose documents then lie in several groups need further
-  comparisons, with more and more of their documents, until every pair is
-  either in one group or compared.  Thousands of near copies therefore cost
-  thousands of comparisons, not millions.
+* Of the documents that share a key, each is first compared with the hub: the
+  one whose keys are shared most, which in a group of near copies is the text
+  they derive from.  That puts most copies in one component.
 * A second sketch has one parity bit per hash bucket.  Sketches of candidates
   that differ in more bits than the sizes allow rule them out without a look
   at the texts.  The others are verified on their complete shingle sets.
+* Documents still outside the largest component of a key are outliers.  Their
+  sketches are compared with those of all the key's documents, in tiles of
+  bounded size inside the tasks; only pairs that the sketches allow leave them.
 
 Documents with equal shingle sets are one node.  Nodes and shingles are
 64-bit hashes.
@@ -34,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowdeck.llm.words import mix, shingle_hashes, text_slices, word_hashes
@@ -48,6 +49,8 @@ ROOM = 4
 #: The most frequent shingles count as common, so many at most; their list is
 #: sent to every task (8 MB).
 COMMON = 1_000_000
+#: Outliers whose sketches one task holds at a time.
+TILE = 1024
 #: Times a shingle must have been seen in the company of itself, within slices of the corpus.
 OFTEN = 4
 
@@ -160,6 +163,88 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, leader, last = keys[-1], leaders[-1], nodes[-1]
 
 
+def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by key and rank: each node beyond a key's first, with the first and second one."""
+    key = hub = second = None
+    for batch in batches:
+        keys, nodes = (batch.column(i).to_numpy() for i in range(2))
+        if not len(keys):
+            continue
+        start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        length = np.diff(np.r_[start, len(keys)])
+        hubs, seconds = nodes[start], nodes[np.minimum(start + 1, len(nodes) - 1)]
+        rest = np.ones(len(keys), dtype=bool)
+        rest[start] = False
+        if keys[0] == key:
+            rest[0] = True
+            hubs[0], seconds[0] = hub, nodes[0] if second is None else second
+        key, hub = keys[-1], hubs[-1]
+        second = seconds[-1] if rest[-1] else None
+        columns = [np.repeat(hubs, length), np.repeat(seconds, length), nodes]
+        yield pa.RecordBatch.from_arrays([pa.array(c[rest]) for c in columns], names=["hub", "second", "node"])
+
+
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Parity sketches, one a row, brought down to ``width`` bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1)
+
+
+class _Sketches:
+    """Nodes with their sizes, components and parity sketches, by sketch length."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        node, size, component, outlier = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "size", "component", "outlier"))
+        bits = batch.column("bits").to_pylist()
+        widths = np.array([len(b) for b in bits])
+        self.parts = {}
+        for width in np.unique(widths):
+            at = np.flatnonzero(widths == width)
+            sketches = np.frombuffer(b"".join(bits[i] for i in at), dtype=np.uint8).reshape(len(at), width)
+            self.parts[int(width)] = node[at], size[at], component[at], outlier[at], sketches
+
+    def near(self, other: _Sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an outlier here and a node there, in different components, that may link."""
+        for wide, (node, size, component, _, bits) in self.parts.items():
+            for width, (nodes, sizes, components, outliers, sketches) in other.parts.items():
+                narrow = min(wide, width)
+                if max(wide, width) > 2 * narrow:  # sizes too far apart
+                    continue
+                x, y = (_folded(b, narrow).view(np.uint64) for b in (bits, sketches))
+                step = max(1, (1 << 19) // x.size)
+                for i in range(0, len(y), step):
+                    part = slice(i, i + step)
+                    apart = np.bitwise_count(x[:, None] ^ y[None, part]).sum(axis=2, dtype=np.int64)
+                    a, b = size[:, None], sizes[None, part]
+                    keep = (7 * apart <= a + b) & (4 * a >= 3 * b) & (4 * b >= 3 * a) & (component[:, None] != components[None, part])
+                    keep &= ~outliers[None, part] | (node[:, None] < nodes[None, part])
+                    p, q = np.nonzero(keep)
+                    yield node[p], nodes[part][q]
+
+
+def _outlier_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From tiles, the outliers asked about first: pairs that their sketches do not rule out."""
+    tile, asked, waiting = None, None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        marks = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("hub", "second", "tile", "asks")])
+        cuts = np.r_[0, np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1, batch.num_rows]
+        found = []
+        for at, end in zip(cuts[:-1], cuts[1:], strict=True):
+            name, rows = tuple(marks[:3, at]), batch.slice(at, end - at)
+            if name != tile:
+                tile, asked, waiting = name, None, []
+            if marks[3, at]:
+                waiting.append(rows)
+                continue
+            if asked is None:
+                asked = [_Sketches(w) for w in waiting]
+            there = _Sketches(rows)
+            found += [pair for part in asked for pair in part.near(there)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found, strict=True)], names=["a", "b"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(batch)
@@ -221,28 +306,27 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         x, y = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "x"), ("b", "y")))
         return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long").distinct(), "similar-links")
 
-    links = verify(meetings.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
+    shared = meetings.select("key", "node").union(meetings.select("key", F.col("leader").alias("node")).distinct())
+    weights = shared.join(shared.groupBy("key").agg(F.count("node").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("weight"))
+    ranked = shared.join(weights, "node").select("key", "node", "weight").repartition("key").sortWithinPartitions("key", F.desc("weight"), "node")
+    around = stored(ranked.select("key", "node").mapInArrow(_hubs, "hub long, second long, node long").distinct(), "similar-hubs")
+    links = verify(around.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     groups = linked_components(links)
 
-    # Keys with three or more nodes: compare further where they lie in several groups.
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
-    crowded = meetings.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
-    rest = stored(meetings.join(crowded, "key").select("key", "node", rank.alias("rank")), "similar-rest")
-    done, width = 0, 16
-    while True:
-        labelled = rest.where(F.col("rank") > done).join(groups, "node", "left").select("key", "node", "rank", F.coalesce("component", "node").alias("component"))
-        open_keys = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-        rest = stored(labelled.join(open_keys, "key"), "similar-rest")
-        if rest.isEmpty():
-            break
-        first = rest.where(F.col("rank") <= done + width).select("key", F.col("node").alias("a"), F.col("rank").alias("ra"), F.col("component").alias("ca"))
-        pairs = first.join(rest, "key").where("rank > ra AND component <> ca").select("a", F.col("node").alias("b")).distinct()
-        more = verify(pairs)
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = linked_components(links)
-        rest = rest.select("key", "node", "rank")
-        done, width = done + width, width * 16
+    # Keys with the same two first nodes form one block; the first node belongs to it as well.
+    block = ["hub", "second"]
+    crowded = around.where("node <> second")
+    blocks = crowded.union(crowded.select(*block, F.explode(F.array("hub", "second")).alias("node")).distinct())
+    blocks = stored(blocks.join(groups, "node", "left").select(*block, "node", F.coalesce("component", "node").alias("component")), "similar-blocks")
+    counts = blocks.groupBy(*block, "component").agg(F.count("node").alias("n"))
+    split = counts.groupBy(*block).agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outliers")).where("outliers > 0")
+    tiles = F.ceil(F.col("outliers") / TILE).cast("int")
+    rows = blocks.join(split, block).join(nodes, "node").select(*block, "node", "component", "size", "bits", (F.col("component") != F.col("main")).alias("outlier"), tiles.alias("tiles"))
+    asking = rows.where("outlier").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int")).withColumn("asks", F.lit(True))
+    asked = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumn("asks", F.lit(False))
+    tiled = asking.unionByName(asked).repartition(*block, "tile").sortWithinPartitions(*block, "tile", F.desc("asks"))
+    links = links.union(verify(tiled.mapInArrow(_outlier_pairs, "a long, b long").distinct()))
+    groups = linked_components(links)
 
     labelled = members.join(groups, "node", "left").select("id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     least = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
