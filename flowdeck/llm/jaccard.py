@@ -306,17 +306,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         x, y = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "x"), ("b", "y")))
         return stored(pairs.join(x, "a").join(y, "b").mapInArrow(_verified(75), "a long, b long").distinct(), "similar-links")
 
-    shared = meetings.select("key", "node").union(meetings.select("key", F.col("leader").alias("node")).distinct())
+    # Most keys are shared by two documents only and need no hub.
+    per_key = meetings.groupBy("key").agg(F.count("node").alias("n"), F.min("leader").alias("a"), F.min("node").alias("b"))
+    crowded = stored(meetings.join(per_key.where("n > 1").select("key"), "key", "left_semi"), "similar-crowded")
+    shared = crowded.select("key", "node").union(crowded.select("key", F.col("leader").alias("node")).distinct())
     weights = shared.join(shared.groupBy("key").agg(F.count("node").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("weight"))
     ranked = shared.join(weights, "node").select("key", "node", "weight").repartition("key").sortWithinPartitions("key", F.desc("weight"), "node")
     around = stored(ranked.select("key", "node").mapInArrow(_hubs, "hub long, second long, node long").distinct(), "similar-hubs")
-    links = verify(around.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    links = verify(per_key.where("n = 1").select("a", "b").union(around.select("hub", "node")).distinct())
     groups = linked_components(links)
 
     # Keys with the same two first nodes form one block; the first node belongs to it as well.
     block = ["hub", "second"]
-    crowded = around.where("node <> second")
-    blocks = crowded.union(crowded.select(*block, F.explode(F.array("hub", "second")).alias("node")).distinct())
+    beyond = around.where("node <> second")
+    blocks = beyond.union(beyond.select(*block, F.explode(F.array("hub", "second")).alias("node")).distinct())
     blocks = stored(blocks.join(groups, "node", "left").select(*block, "node", F.coalesce("component", "node").alias("component")), "similar-blocks")
     counts = blocks.groupBy(*block, "component").agg(F.count("node").alias("n"))
     split = counts.groupBy(*block).agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outliers")).where("outliers > 0")
