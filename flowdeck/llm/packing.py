@@ -9,7 +9,9 @@ the pieces these displaced back by best fit.
 Pieces are dealt at random to groups of bounded size.  Several islands evolve
 each group's solutions in tasks of their own and exchange their best between
 rounds.  The emptiest bins of all groups are then opened and packed once
-more, so the groups' remainders share sequences.
+more, so the groups' remainders share sequences.  Small pieces from opened
+bins stay together in bundles, so each level has far fewer items than the one
+before, however short the texts are.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ GROUP, ISLANDS, ROUNDS, GENERATIONS = 2048, 2, 2, 12
 POPULATION = 4
 #: Bins of each group that are opened for the next level.
 OPENED = 4
+#: Opened pieces of less than this part of a sequence are joined in bundles of about that size.
+BUNDLE = 128
 
 
 def best_fit(sizes: np.ndarray, capacity: int, bins: list[list[int]], pieces: list[int], rng: np.random.Generator | None = None) -> list[list[int]]:
@@ -139,13 +143,27 @@ def _pack_level(items: DataFrame, capacity: int, groups: int, level: int) -> Dat
     return state.groupBy("team").agg(best).select("team", "best.*")
 
 
+def bundled(tags: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pieces in order of their tags: each one's bundle, its place in it, and the bundle's length.
+
+    Pieces below ``least`` tokens share bundles; any other is its own.  A
+    bundle's name is its least tag.
+    """
+    small = np.flatnonzero(sizes < least)
+    start = np.cumsum(sizes[small]) - sizes[small]
+    _, first, which = np.unique(start // least, return_index=True, return_inverse=True)
+    bundle, place, length = tags.copy(), np.zeros(len(tags), dtype=np.int64), sizes.copy()
+    bundle[small], place[small] = tags[small[first]][which], start - start[first][which]
+    length[small] = np.bincount(which, sizes[small]).astype(np.int64)[which]
+    return bundle, place, length
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """(``tag``, ``sequence_id``, ``offset``) for pieces (``tag``: unique long, ``length``: up to ``capacity``).
 
     A sequence's id is the least tag in it; its pieces lie one after another.
     """
-    placed = pieces.where(F.col("length") >= capacity).select("tag", F.col("tag").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    items, level = pieces.where(F.col("length") < capacity).select("tag", "length"), 0
+    items, levels = pieces.where(F.col("length") < capacity).select("tag", "length"), []
     while count := items.count():
         groups = -(-count // GROUP)
 
@@ -154,17 +172,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 for r in frame.itertuples(index=False):
                     tags, sizes = np.frombuffer(r.tags, dtype=np.int64), np.frombuffer(r.sizes, dtype=np.int64)
                     bins = sorted(_bins(r.solution), key=lambda b: sizes[b].sum())
-                    rows = []
-                    for k, b in enumerate(bins):
-                        again = not last and k < OPENED
-                        rows.append(pd.DataFrame({"tag": tags[b], "length": sizes[b], "sequence_id": tags[b].min(), "offset": np.cumsum(sizes[b]) - sizes[b], "again": again}))
+                    opened = 0 if last else OPENED
+                    rows = [pd.DataFrame({"tag": tags[b], "length": sizes[b], "home": tags[b].min(), "offset": np.cumsum(sizes[b]) - sizes[b], "again": False}) for b in bins[opened:]]
+                    if opened:
+                        b = np.sort(np.concatenate(bins[:opened]))
+                        home, offset, length = bundled(tags[b], sizes[b], -(-capacity // BUNDLE))
+                        rows.append(pd.DataFrame({"tag": tags[b], "length": length, "home": home, "offset": offset, "again": True}))
                     yield pd.concat(rows)
 
-        schema = "tag long, length long, sequence_id long, offset long, again boolean"
-        done = stored(_pack_level(items, capacity, groups, level).mapInPandas(lay, schema), f"packed-{level}")
-        placed = placed.unionByName(done.where("NOT again").select("tag", "sequence_id", "offset"))
-        items, level = done.where("again").select("tag", "length"), level + 1
-    return placed
+        # A piece's home is its sequence or, if it is packed again, its bundle.
+        schema = "tag long, length long, home long, offset long, again boolean"
+        levels.append(stored(_pack_level(items, capacity, groups, len(levels)).mapInPandas(lay, schema), f"packed-{len(levels)}"))
+        items = levels[-1].where("again AND tag = home").select("tag", "length")
+
+    placed = None
+    for level in reversed(levels):
+        here = level.where("NOT again").select("tag", F.col("home").alias("sequence_id"), "offset")
+        if placed is not None:
+            bundles = placed.select(F.col("tag").alias("home"), "sequence_id", F.col("offset").alias("start"))
+            here = here.unionByName(level.where("again").join(bundles, "home").select("tag", "sequence_id", (F.col("start") + F.col("offset")).alias("offset")))
+        placed = here
+    whole = pieces.where(F.col("length") >= capacity).select("tag", F.col("tag").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return whole if placed is None else whole.unionByName(placed)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
