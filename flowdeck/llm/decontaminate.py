@@ -14,8 +14,10 @@ changed, added or left out.
    Hamming distance.  Windows that agree with an item in a few sampled outputs
    are candidates.  The sampling is repeated with new walks as often as trial
    edits of the items at the allowed limit need for the target recall.
-3. Verify.  The edit distance of each candidate is computed exactly, with free
-   ends in the document.
+   Walks through long texts drift apart, so long items are searched for by
+   their parts: one part at least has no more than its share of the edits.
+3. Verify.  The edit distance of each candidate, always the whole item, is
+   computed exactly, with free ends in the document.
 """
 
 from __future__ import annotations
@@ -34,7 +36,11 @@ from flowdeck.workspace import stored
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.25
 #: Sampled outputs per repetition, and the share of trial edits to be found.
-SAMPLES, RECALL, MOST_REPETITIONS = 2, 0.995, 64
+SAMPLES, RECALL = 2, 0.995
+#: Least words in a part; items of twice as many or more are searched for by parts.
+PART = 64
+#: Words compared at once when candidates are verified.
+CELLS = 2_000_000
 #: Characters of benchmark text searched for in one pass; more are done in blocks.
 BLOCK_CHARS = 20_000_000
 
@@ -81,38 +87,61 @@ class Benchmark:
         self.edits = edits
         self.items = [(name, words[a:b]) for (name, _), a, b in zip(items, at[:-1], at[1:], strict=True) if b > a]
         rng = np.random.default_rng(seed)
+        self.texts = [x for _, x in self.items]
+        self.parts, owner, offset = [], [], []
+        for i, x in enumerate(self.texts):
+            count = max(len(x) // PART, 1)
+            cuts = [len(x) * k // count for k in range(count + 1)]
+            self.parts += [x[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            owner += [i] * count
+            offset += cuts[:-1]
+        self.owner, self.offset = np.array(owner, dtype=np.int64), np.array(offset, dtype=np.int64)
         self.classes = []
-        for level in sorted({len(x).bit_length() for _, x in self.items}):
-            rows = np.array([i for i, (_, x) in enumerate(self.items) if len(x).bit_length() == level])
-            self.classes.append(LengthClass(rows, [self.items[i][1] for i in rows], edits, recall, rng))
+        for level in sorted({len(x).bit_length() for x in self.parts}):
+            rows = np.array([k for k, x in enumerate(self.parts) if len(x).bit_length() == level])
+            self.classes.append(LengthClass(rows, [self.parts[k] for k in rows], edits, recall, rng))
 
     def search(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item, first word, edits, item words) of the best place of each item in each row."""
         for length_class in self.classes if len(words) else ():
-            item, begin = length_class.candidates(words, at)
-            lengths = np.array([len(self.items[i][1]) for i in item], dtype=np.int64)
+            part, start = length_class.candidates(words, at)
+            row = np.searchsorted(at, start, "right") - 1
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for n in np.unique(lengths):
-                mine = np.flatnonzero(lengths == n)
-                # Starts of one item close to each other share a comparison.
-                near = item[mine] * (len(words) + 1) + begin[mine] // (int(self.edits * n) + 1)
-                mine = mine[np.unique(near, return_index=True)[1]]
-                for part in np.array_split(mine, len(mine) // 20_000 + 1):
-                    self._verify(int(n), item[part], begin[part], words, at, best)
-            for (row, i), (edits, first) in best.items():
-                yield row, int(self.items[i][0]), first, edits, len(self.items[i][1])
-
-    def _verify(self, n: int, item: np.ndarray, begin: np.ndarray, words: np.ndarray, at: np.ndarray, best: dict) -> None:
-        slack = int(self.edits * n)
-        row = np.searchsorted(at, begin, "right") - 1
-        begin = begin - slack
-        reach = begin[:, None] + np.arange(n + 3 * slack + 1)
-        valid = (reach >= at[row][:, None]) & (reach < at[row + 1][:, None])
-        windows = np.where(valid, words[np.clip(reach, 0, len(words) - 1)], _END)
-        edits, last = distances(np.stack([self.items[i][1] for i in item]), windows)
-        for k in np.flatnonzero(edits <= slack):
-            key, value = (int(row[k]), int(item[k])), (int(edits[k]), max(int(begin[k] + last[k] - n - at[row[k]]), 0))
-            best[key] = min(best.get(key, value), value)
+            split = []
+            for k, edits, first in self._verified(self.parts, part, row, start, 1, words, at):
+                i = int(self.owner[part[k]])
+                if len(self.texts[i]) > len(self.parts[part[k]]):
+                    split.append(k)
+                else:
+                    best[int(row[k]), i] = min(best.get((int(row[k]), i), (edits, first)), (edits, first))
+            if split:
+                item, row = self.owner[part[split]], row[split]
+                begin = np.maximum(start[split] - self.offset[part[split]], at[row])
+                # Edits before a part move it, so the item may begin further away.
+                for k, edits, first in self._verified(self.texts, item, row, begin, 3, words, at):
+                    key = int(row[k]), int(item[k])
+                    best[key] = min(best.get(key, (edits, first)), (edits, first))
+            for (row_, i), (edits, first) in best.items():
+                yield row_, int(self.items[i][0]), first, edits, len(self.texts[i])
+
+    def _verified(self, texts: list[np.ndarray], which: np.ndarray, row: np.ndarray, begin: np.ndarray, away: int, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(candidate, edits, first word) where a text is found, up to ``away`` times the allowed edits from ``begin``."""
+        lengths = np.array([len(texts[i]) for i in which], dtype=np.int64)
+        for n in np.unique(lengths).tolist():
+            mine, slack = np.flatnonzero(lengths == n), int(self.edits * n)
+            # Starts of one text close to each other share a comparison.
+            top = at[row[mine]]
+            near = which[mine] * (len(words) + 1) + top + (begin[mine] - top) // (slack + 1)
+            mine = mine[np.unique(near, return_index=True)[1]]
+            for some in np.array_split(mine, len(mine) * n // CELLS + 1):
+                low, high = at[row[some]], at[row[some] + 1]
+                start = begin[some] - away * slack
+                reach = start[:, None] + np.arange(n + (2 * away + 1) * slack + 1)
+                valid = (reach >= low[:, None]) & (reach < high[:, None])
+                windows = np.where(valid, words[np.clip(reach, 0, len(words) - 1)], _END)
+                edits, last = distances(np.stack([texts[i] for i in which[some]]), windows)
+                for k in np.flatnonzero(edits <= slack):
+                    yield int(some[k]), int(edits[k]), max(int(start[k] + last[k] - n - low[k]), 0)
 
 
 class LengthClass:
@@ -133,7 +162,7 @@ class LengthClass:
         trials = self._padded([self._edited(texts[i], slack[i], rng) for i in sources])
         missed = np.ones(len(sources), dtype=bool)
         self.walks = []
-        while len(self.walks) < MOST_REPETITIONS and (not self.walks or missed.mean() > 1 - recall):
+        while not self.walks or missed.mean() > 1 - recall:
             steps = tuple(sorted(int(x) for x in rng.choice(max(2 * int(lengths.min()), SAMPLES), SAMPLES, replace=False)))
             walk = Repetition(np.uint64(rng.integers(1, 1 << 63)), steps)
             keys = walk.embed(*own)
