@@ -9,7 +9,8 @@ first sight but differ in make-up and context.
 
 The network is trained in seconds on invented labelled findings.  On findings
 kept aside its output is calibrated to probabilities, and the threshold is the
-highest that still finds the wanted share of credentials.
+highest that still finds the wanted share of credentials.  All of them go
+through the candidate search first; credentials that it misses count as lost.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Strings of 16 characters or more with a digit near their start and letters.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,24}[0-9])(?=[0-9+/_=-]{0,24}[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Strings of 16 characters or more with digits and letters; an equals sign can only end them, so a name before it is no part.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 
 #: Characters read before a candidate, of it, and after it.
 BEFORE, INSIDE, AFTER = 20, 40, 6
@@ -126,7 +127,7 @@ def labelled_finding(rng: np.random.Generator) -> tuple[str, int, int, bool]:
             lambda: some(mixed + "+/", 32, 64) + pick(["", "=", "=="]),
             lambda: some(mixed, 20, 44),
         ])()
-        label = pick(["key", "auth", "Bearer", "credential", "client_key", "access", "pwd", "private", "", "", ""])
+        label = pick(["key", "auth", "Bearer", "credential", "client_key", "access", "pwd", "private", "stripe_private_key", "", "", ""])
         before += " " + label + pick([": ", "=", ' = "', " ", "='"])
     else:
         value = pick([
@@ -139,23 +140,32 @@ def labelled_finding(rng: np.random.Generator) -> tuple[str, int, int, bool]:
             lambda: pick(["ISBN", "DOI", "Order-", "INV-", "SKU"]) + some(digits, 12, 18),
             lambda: word() * 3 + some(digits, 1, 3) + word(),
         ])()
-        before += pick([" ", " see ", " file ", " id ", " https://", " (", " /"])
+        before += pick([" ", " see ", " file ", " id ", " https://", " (", " /", " id=", ' href="', " name='", " file: "])
     text = before + value + pick([" ", '" ', "\n", ". ", ", "]) + after
     return text, len(before), len(before) + len(value), secret
 
 
+def candidate_at(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The first candidate that overlaps a place in a text."""
+    return next((m.span() for m in _CANDIDATE.finditer(text) if m.start() < end and start < m.end()), None)
+
+
 def train(findings: int = 6000, rounds: int = 6, recall: float = RECALL, seed: int = 5) -> CharacterNetwork:
     """A network fitted to invented labelled findings, calibrated and with its threshold set on others."""
     rng = np.random.default_rng(seed)
     examples = [labelled_finding(rng) for _ in range(findings)]
-    codes, labels = np.stack([encode(*x[:3]) for x in examples]), np.array([x[3] for x in examples], dtype=float)
-    held = findings // 4
+    spans = [candidate_at(*x[:3]) for x in examples]
+    aside = findings // 4
+    credentials = sum(x[3] for x in examples[:aside])
+    held = sum(span is not None for span in spans[:aside])
+    seen = [(x[0], *span, x[3]) for x, span in zip(examples, spans, strict=True) if span]
+    codes, labels = np.stack([encode(*x[:3]) for x in seen]), np.array([x[3] for x in seen], dtype=float)
     model = CharacterNetwork.new(rng)
     weights = [model.embedding, model.filters, model.bias, model.output]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     count = 0
     for _ in range(rounds):
-        for part in np.array_split(rng.permutation(np.arange(held, findings)), (findings - held) // 64):
+        for part in np.array_split(rng.permutation(np.arange(held, len(seen))), (len(seen) - held) // 64):
             count += 1
             for k, slope in enumerate(model.step(codes[part], labels[part])):
                 mean[k] = 0.9 * mean[k] + 0.1 * slope
@@ -167,7 +177,9 @@ def train(findings: int = 6000, rounds: int = 6, recall: float = RECALL, seed: i
         error = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30))) - truth
         slope, shift = slope - 0.05 * float((error * raw).mean()), shift - 0.05 * float(error.mean())
     model.calibration = slope, shift
-    model.threshold = float(np.quantile(model.probability(codes[:held])[truth > 0], 1 - recall))
+    chances = np.zeros(credentials)
+    chances[: int(truth.sum())] = model.probability(codes[:held])[truth > 0]
+    model.threshold = float(np.quantile(chances, 1 - recall))
     return model
 
 
