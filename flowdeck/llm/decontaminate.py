@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowdeck.llm.words import ALPHANUMERIC, mix, text_slices, word_hashes
-from flowdeck.workspace import stored
+from flowdeck.workspace import stored, tagged
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.25
@@ -256,7 +256,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    leaks = stored(find_passages(docs, benchmark, id_col, text_col).select("id").distinct(), "leaks")
-    return docs.join(leaks, docs[id_col] == leaks["id"], "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, whatever their ids."""
+    rows, tag = tagged(docs, "searched-rows")
+    leaks = stored(find_passages(rows, benchmark, tag, text_col).select("id").distinct(), "leaks")
+    return rows.join(leaks, rows[tag] == leaks["id"], "left_anti").drop(tag)

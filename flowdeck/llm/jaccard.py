@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from flowdeck.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from flowdeck.operators.graph import linked_components
-from flowdeck.workspace import stored
+from flowdeck.workspace import stored, tagged
 
 #: Each size band covers sizes up to this many times its least size.
 BAND = 16
@@ -337,7 +337,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that link, directly or not, to a smaller id."""
-    dropped = similar_groups(docs, id_col, text_col).where("id <> component_id").select("id").distinct()
-    dropped = stored(dropped, "similar-dropped")
-    return docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")
+    """One row of ``docs`` from each group of texts that link, directly or not: the one with the smallest id.
+
+    A null id comes after all others.  Of rows that share the smallest id, one stays.
+    """
+    rows, tag = tagged(docs, "similar-rows")
+    groups = similar_groups(rows, tag, text_col).select(F.col("id").alias("tag"), "component_id")
+    names = rows.select(F.col(tag).alias("tag"), F.col(id_col).alias("id"))
+    members = stored(groups.join(names, "tag"), "similar-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "tag")).alias("first"))
+    dropped = stored(members.select("tag").join(first.select("first.tag"), "tag", "left_anti"), "similar-dropped")
+    return rows.join(dropped, rows[tag] == dropped["tag"], "left_anti").drop(tag)

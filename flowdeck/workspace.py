@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _configured_root(spark: SparkSession) -> str | None:
@@ -69,3 +70,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def tagged(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a column that tells all rows apart, whatever their ids, and the name of that column."""
+    name, taken = "row_tag", {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), label), name
