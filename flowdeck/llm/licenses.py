@@ -27,7 +27,7 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Notices that count when most of their words stand in a document in order.
+#: Notices that count when most of their words stand in a document in order; "|" parts different wordings.
 NOTICES = {
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -50,7 +50,7 @@ NOTICES = {
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
+    "all-rights-reserved": "all rights reserved|all rights reserved no part of this publication may be reproduced",
 }
 
 #: Diagonals this far apart belong to one stretch.
@@ -77,7 +77,7 @@ def _runs(words_col: str, position: str) -> list[Column]:
 
 def templates(spark: SparkSession) -> DataFrame:
     """Every three-word run of the phrases and notices, with its place."""
-    rows = [("phrase", label, text) for label, text in PHRASES.items()] + [("notice", label, text) for label, text in NOTICES.items()]
+    rows = [("phrase", label, text) for label, text in PHRASES.items()] + [("notice", label, text) for label, wordings in NOTICES.items() for text in wordings.split("|")]
     texts = spark.createDataFrame(rows, "kind string, label string, text string").withColumn("words", words(F.col("text")))
     return (
         texts.select("kind", "label", (F.size("words") - 2).alias("runs"), *_runs("words", "at"))
