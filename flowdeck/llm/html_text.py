@@ -73,6 +73,8 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], int]]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag == "svg" and attributes.endswith("/"):  # a drawing without content
+            continue
         if tag in _RAW and not ending:
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
