@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from flowdeck.llm.words import text_slices
 
 PATH_SIZE, WORD_SIZE, FIGURES, HIDDEN = 160, 32, 5, 16
-#: Blocks read as one sequence; a longer page is read in stretches of so many.
+#: Blocks read at once; a longer page is read in stretches of so many, each from the state that the one before it left.
 STRETCH = 4096
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -110,8 +110,9 @@ def vectors(page: list[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
         if path not in seen:
             seen[path] = [_bucket(name, PATH_SIZE) for name in path if name not in ("html", "body")]
         out[row, seen[path]] = 1
-        words = text.split(" ", 12)[:12]
-        out[row, [PATH_SIZE + _bucket(word.lower(), WORD_SIZE) for word in words]] = 0.3
+        words = [_bucket(word, WORD_SIZE) for word in text.lower().split(" ")]
+        # Many words weigh less each, so that long blocks do not drown the other features.
+        out[row, PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount(words, minlength=WORD_SIZE) * (0.3 * min(1, (12 / len(words)) ** 0.5))
         size = len(text)
         out[row, -FIGURES:] = min(np.log1p(size) / 6, 2), linked / size, size < 25, text[-1] in ".!?", 1
     return out
@@ -127,11 +128,11 @@ class Labeller:
             f"{name}{way}": value for way in (0, 1) for name, value in (("x", scale(size, 4 * HIDDEN)), ("h", scale(HIDDEN, 4 * HIDDEN)), ("b", np.repeat([0, 1, 0, 0], HIDDEN).astype(np.float32)))
         } | {"out": scale(2 * HIDDEN, 1)[:, 0], "bias": np.zeros(1, dtype=np.float32)}
 
-    def _pass(self, x: np.ndarray, real: np.ndarray, way: int) -> tuple[np.ndarray, list]:
-        """States along one direction; padding keeps the state at zero."""
+    def _pass(self, x: np.ndarray, real: np.ndarray, way: int, start: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list, tuple[np.ndarray, np.ndarray]]:
+        """States along one direction, what the slopes need, and the state at the end; padding keeps the state at zero."""
         steps, rows, _ = x.shape
         gates_in = x @ self.weights[f"x{way}"] + self.weights[f"b{way}"]
-        h = c = np.zeros((rows, HIDDEN), dtype=np.float32)
+        h, c = start or (np.zeros((rows, HIDDEN), dtype=np.float32),) * 2
         states, kept = np.zeros((steps, rows, HIDDEN), dtype=np.float32), []
         for t in range(steps) if way == 0 else range(steps - 1, -1, -1):
             z = gates_in[t] + h @ self.weights[f"h{way}"]
@@ -143,21 +144,32 @@ class Labeller:
             kept.append((t, h, before, i, f, o, g, squashed))
             h = o * squashed * real[t][:, None]
             states[t] = h
-        return states, kept
+        return states, kept, (h, c)
 
     def scores(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
         """P(main text) for blocks (steps, pages, features); ``real`` marks those that are no padding."""
         both = np.concatenate([self._pass(x, real, way)[0] for way in (0, 1)], axis=2)
         return 1 / (1 + np.exp(-np.clip(both @ self.weights["out"] + self.weights["bias"], -30, 30)))
 
+    def page_scores(self, page: list[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
+        """P(main text) for the blocks of one page of any length."""
+        raw = np.full(len(page), self.weights["bias"][0])
+        for way in (0, 1):
+            state = None
+            for at in range(0, len(page), STRETCH)[:: 1 - 2 * way]:
+                x = vectors(page[at : at + STRETCH])[:, None]
+                states, _, state = self._pass(x, np.ones(x.shape[:2], dtype=np.float32), way, state)
+                raw[at : at + len(x)] += states[:, 0] @ self.weights["out"][way * HIDDEN : (way + 1) * HIDDEN]
+        return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
+
     def gradients(self, x: np.ndarray, real: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean log-loss."""
         passes = [self._pass(x, real, way) for way in (0, 1)]
-        both = np.concatenate([states for states, _ in passes], axis=2)
+        both = np.concatenate([states for states, _, _ in passes], axis=2)
         p = 1 / (1 + np.exp(-np.clip(both @ self.weights["out"] + self.weights["bias"], -30, 30)))
         error = (p - labels) * real / real.sum()
         slopes = {"out": np.einsum("tr,trh->h", error, both), "bias": error.sum(keepdims=True).reshape(1)}
-        for way, (_, kept) in enumerate(passes):
+        for way, (_, kept, _) in enumerate(passes):
             by_state = error[:, :, None] * self.weights["out"][way * HIDDEN : (way + 1) * HIDDEN]
             recurrent = self.weights[f"h{way}"]
             dh = dc = np.zeros_like(by_state[0])
@@ -272,14 +284,14 @@ def train(pages: int = 800, rounds: int = 7, seed: int = 3) -> Labeller:
 def main_texts(model: Labeller, pages: list[str | None], most_cells: int = 40_000) -> list[str]:
     """The main text of each page: its main blocks, joined by line breaks."""
     split = [blocks(page) for page in pages]
-    stretches = sorted(((min(STRETCH, len(found) - at), k, at) for k, found in enumerate(split) for at in range(0, len(found), STRETCH)), reverse=True)
-    main = [np.zeros(len(found), dtype=bool) for found in split]
-    while stretches:
-        together = max(1, most_cells // stretches[0][0])
-        chosen, stretches = stretches[:together], stretches[together:]
-        scores = model.scores(*_batch([vectors(split[k][at : at + n]) for n, k, at in chosen]))
-        for column, (n, k, at) in enumerate(chosen):
-            main[k][at : at + n] = scores[:n, column] >= 0.5
+    main = [model.page_scores(found) >= 0.5 if len(found) > STRETCH else np.zeros(len(found), dtype=bool) for found in split]
+    waiting = sorted(((len(found), k) for k, found in enumerate(split) if 0 < len(found) <= STRETCH), reverse=True)
+    while waiting:
+        together = max(1, most_cells // waiting[0][0])
+        chosen, waiting = waiting[:together], waiting[together:]
+        scores = model.scores(*_batch([vectors(split[k]) for _, k in chosen]))
+        for column, (n, k) in enumerate(chosen):
+            main[k] = scores[:n, column] >= 0.5
     return ["\n".join(text for (text, _, _), keep in zip(found, kept, strict=True) if keep) for found, kept in zip(split, main, strict=True)]
 
 
