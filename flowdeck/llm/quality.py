@@ -81,6 +81,8 @@ class GradeModel:
     def scores(self, rows: list[np.ndarray]) -> np.ndarray:
         """One score for each feature list."""
         values = np.concatenate(rows) if rows else np.zeros(0, dtype=np.uint64)
+        if not len(self.known):
+            return np.zeros(len(rows))
         at = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
         weight = np.where(self.known[at] == values, self.weights[at], 0.0)
         total = np.concatenate([[0.0], np.cumsum(weight)])
@@ -137,7 +139,12 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, dec
 
 
 def fit_documents(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample: int = SAMPLE) -> GradeModel:
-    """Fit on at most ``sample`` rated documents; null grades are left out."""
+    """Fit on at most ``sample`` rated documents; null grades are left out.
+
+    Without any rated document the model has no weights and one threshold at
+    zero: every document's expected grade and chance of the best one are 0.5,
+    which is below ``KEEP``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -147,7 +154,7 @@ def fit_documents(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", t
     rated = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     rows = rated.select("grade", "text").mapInArrow(run, "grade int, features binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no rated document to fit on")
+        return GradeModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros(1))
     return fit_grades([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.column("features")], rows.column("grade").to_numpy().astype(np.int64))
 
 
