@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.llm import decontaminate, exact_dedup, html_text, jaccard, licenses, packing, quality, secret_scan, sharding, token_codes
+from flowdeck.llm import collocations, decontaminate, exact_dedup, html_text, jaccard, licenses, nearest, packing, quality, secret_scan, sharding, token_codes
 from flowdeck.workspace import fresh_dir, read_table
 
 
@@ -80,3 +80,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others of largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))

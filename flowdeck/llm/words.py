@@ -88,14 +88,13 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterat
         at = cut
 
 
-def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in the column, in order, and the word offsets of its rows.
+def word_places(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_BLANK, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word in a column's bytes, in order.
 
     With ``beginning``, only so many first bytes of each word count.
     """
     global _tables
-    raw, offsets = text_bytes(column)
-    hashes, starts = [], []
+    hashes, starts, ends = [], [], []
     for at, cut in _blocks(raw, offsets, is_word):
         part = raw[at:cut]
         if len(part) >= len(_tables[0]):
@@ -120,9 +119,17 @@ def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK, beginning: in
         np.cumsum(_CODE[part] * _tables[0][: len(part)], out=total[1:])
         hashes.append(mix((total[stop] - total[begin]) * _tables[1][begin]))
         starts.append(begin + at)
+        ends.append(stop + at)
     if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
+
+
+def word_hashes(column: pa.Array, is_word: np.ndarray = NOT_BLANK, beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in the column, in order, and the word offsets of its rows; ``beginning`` as above."""
+    raw, offsets = text_bytes(column)
+    hashes, starts, _ = word_places(raw, offsets, is_word, beginning)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
