@@ -30,9 +30,9 @@ from flowdeck.workspace import stored
 #: Words in the longest phrase.
 LONGEST = 4
 #: Text that one bucket of stripes stands for, in bytes.
-BUCKET = 32 << 20
+BUCKET = 16 << 20
 #: Entries that a task gathers before it merges and sends them.
-GATHERED = 6_000_000
+GATHERED = 2_000_000
 #: Bits of the filter of frequent pairs, as a power of two: 32 MB.
 FILTER = 28
 
@@ -263,7 +263,7 @@ def _spelled(words: _Words, at: np.ndarray, told: set[int], buckets: int) -> Ite
     new = [i for i, x in enumerate(ids.tolist()) if x not in told]
     if not new:
         return
-    if len(told) > 2_000_000:
+    if len(told) > 500_000:
         told.clear()
     told.update(ids[new].tolist())
     ids, place = ids[new], at[first[new]]
