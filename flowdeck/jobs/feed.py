@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowdeck.functions.text import (
@@ -389,6 +389,44 @@ SELECT id, firstname, lastname, address, source_file, changed_at FROM (
 """
 
 
+def people_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each drop did to the table of current persons, loaded in file order.
+
+    A drop replaces a stored row unless it brings an earlier change.  So the
+    row that a drop meets is the latest version of all drops before it, ties
+    going to the later drop, and one window over an id's versions, at most one
+    for each drop, tells them all.
+    """
+    fields = ["firstname", "lastname", "address"]
+    version = F.struct("changed_at", "address", "firstname", "lastname")
+    versions = _people(spark, data_dir).groupBy("id", "source_file").agg(F.max(version).alias("v"))
+    before = Window.partitionBy("id").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    met = versions.withColumn("old", F.max_by("v", F.struct("v.changed_at", "source_file")).over(before))
+    same = F.lit(True)
+    for name in fields:
+        same = same & F.col(f"v.{name}").eqNullSafe(F.col(f"old.{name}"))
+    outcome = F.when(F.col("old").isNull(), "added").when(F.col("v.changed_at") < F.col("old.changed_at"), "outdated").when(same, "confirmed").otherwise("changed")
+    counts = met.withColumn("outcome", outcome).groupBy("source_file").agg(
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "changed", "confirmed", "outdated")]
+    )
+    # One row per drop from here on.
+    return counts.withColumn("table_rows", F.sum("added").over(Window.orderBy("source_file")))
+
+
+PEOPLE_LOAD_AUDIT_SQL = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, source_file ORDER BY changed_at DESC,
+      address DESC NULLS LAST, firstname DESC NULLS LAST, lastname DESC NULLS LAST) AS rn FROM people) WHERE rn = 1),
+o AS (SELECT v.*, (SELECT arg_max(row(firstname, lastname, address, changed_at), (changed_at, source_file)) FROM v p
+      WHERE p.id = v.id AND p.source_file < v.source_file) AS old FROM v),
+c AS (SELECT source_file, CASE WHEN old IS NULL THEN 'added' WHEN changed_at < old[4] THEN 'outdated'
+      WHEN (firstname, lastname, address) IS DISTINCT FROM (old[1], old[2], old[3]) THEN 'changed' ELSE 'confirmed' END AS k FROM o)
+SELECT source_file, count(*) FILTER (WHERE k = 'added') AS added, count(*) FILTER (WHERE k = 'changed') AS changed,
+  count(*) FILTER (WHERE k = 'confirmed') AS confirmed, count(*) FILTER (WHERE k = 'outdated') AS outdated,
+  sum(count(*) FILTER (WHERE k = 'added')) OVER (ORDER BY source_file) AS table_rows
+FROM c GROUP BY source_file
+"""
+
+
 def address_history(people: DataFrame) -> DataFrame:
     """Type-2 address history: one row per address version of each person.
 

@@ -343,3 +343,34 @@ SELECT log_file, prev AS after_line, prev + 1 AS missing_from, line_no - 1 AS mi
 FROM (SELECT log_file, line_no, lag(line_no) OVER (PARTITION BY log_file ORDER BY line_no) AS prev FROM run_log)
 WHERE line_no - prev > 1
 """
+
+
+def project_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's series of unsuccessful runs, up to the next successful one.
+
+    Successful runs are counted along one global order, so all runs between
+    two of them share a count, and a project with most of the runs spreads
+    over many tasks.
+    """
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+    runs = number_rows(run_outcomes(spark, data_dir), [F.col("project"), F.col("started_at"), F.col("run_id")])
+    runs = running_totals(runs.withColumn("_ok", ok), [], {"_after": F.col("_ok").cast("bigint")})
+    outages = runs.where(~F.col("_ok")).groupBy("project", "_after").agg(
+        F.min_by(F.struct("run_id", "started_at"), "pos").alias("first"), F.count("pos").alias("runs")
+    )
+    recoveries = runs.where("_ok").select(
+        "project", (F.col("_after") - 1).alias("_after"), F.col("run_id").alias("recovered_run_id"), F.col("ended_at").alias("recovered_at")
+    )
+    return outages.join(recoveries, ["project", "_after"], "left").select(
+        "project", F.col("first.run_id").alias("first_run_id"), F.col("first.started_at").alias("started_at"), "runs", "recovered_run_id", "recovered_at"
+    )
+
+
+PROJECT_OUTAGES_SQL = f"""
+WITH r AS ({RUN_OUTCOMES_SQL}),
+g AS (SELECT *, sum(CASE WHEN status = 'ok' THEN 1 ELSE 0 END) OVER (PARTITION BY project ORDER BY started_at, run_id) AS oks FROM r),
+o AS (SELECT project, oks, arg_min(run_id, (started_at, run_id)) AS first_run_id, min(started_at) AS started_at, count(*) AS runs
+      FROM g WHERE status <> 'ok' GROUP BY project, oks)
+SELECT o.project, first_run_id, o.started_at, runs, g.run_id, g.ended_at
+FROM o LEFT JOIN g ON g.project = o.project AND g.status = 'ok' AND g.oks = o.oks + 1
+"""

@@ -246,7 +246,12 @@ SELECT lang, source, count(*) AS n FROM documents GROUP BY GROUPING SETS ((lang)
 agg_grouping_sets = _job(AGG_GROUPING_SETS_SQL, 'Chosen subtotals')
 
 
+# The quotient stands for corr, which fails where one side is constant.
 AGG_STATISTICS_SQL = """
+SELECT p_type, round(stddev_samp(p_size), 4) AS sd, round(try_divide(covar_samp(p_size, p_retailprice), stddev_samp(p_size) * stddev_samp(p_retailprice)), 4) AS r, median(p_size) AS med FROM part GROUP BY p_type
+"""
+
+AGG_STATISTICS_PORTABLE_SQL = """
 SELECT p_type, round(stddev_samp(p_size), 4) AS sd, round(corr(p_size, p_retailprice), 4) AS r, median(p_size) AS med FROM part GROUP BY p_type
 """
 

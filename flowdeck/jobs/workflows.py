@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.plans.documents import document_steps, validate_documents, variant_text
+from flowdeck.plans.documents import DB_READ_CATEGORIES, document_steps, validate_documents, variant_text
 from flowdeck.sources.files import read_json
 from flowdeck.workspace import read_table
 
@@ -125,6 +125,44 @@ def workflow_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def workflow_source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source that each sink draws on, directly or through transforms.
+
+    Steps depend on earlier ones only, so one pass over a document's steps in
+    order, adding up the sources of what each uses, closes all chains; several
+    ways to one source give it once.  What a sink wrote is no source of later
+    steps.
+    """
+    docs = _docs(spark, data_dir)
+    s = document_steps(docs).where("is_step")
+    kind = F.when(F.col("category").isin("output", "DBWrite"), "sink").when(F.col("category").isin("input", *DB_READ_CATEGORIES), "source")
+    first = variant_text(F.try_variant_get(F.get("params", 0), "$.value", "variant"))
+    place = F.when(F.col("category").isin("input", "output"), F.col("path_value")).otherwise(first)
+    s = s.select("doc_id", "active", "step_no", kind.alias("kind"), place.alias("place"))
+    uses = workflow_lineage(spark, data_dir).join(
+        s.where("kind IS DISTINCT FROM 'sink'").select("doc_id", F.col("step_no").alias("source_step_no")), ["doc_id", "source_step_no"]
+    )
+    uses = uses.groupBy("doc_id", "step_no").agg(F.collect_set("source_step_no").alias("uses"))
+    steps = s.join(uses, ["doc_id", "step_no"], "left").groupBy("doc_id", "active").agg(
+        F.array_sort(F.collect_list(F.struct("step_no", "kind", "place", F.coalesce("uses", F.array().cast("array<int>")).alias("uses")))).alias("steps")
+    )
+
+    def with_sources(done, step):
+        used = F.flatten(F.transform(F.filter(done, lambda d: F.array_contains(step["uses"], d["step_no"])), lambda d: d["sources"]))
+        own = F.when(step["kind"] == "source", F.array(step["step_no"])).otherwise(F.array_distinct(used))
+        return F.concat(done, F.array(F.struct(step["step_no"].alias("step_no"), own.alias("sources"))))
+
+    start = F.array().cast("array<struct<step_no:int,sources:array<int>>>")
+    reached = steps.withColumn("reached", F.aggregate("steps", start, with_sources))
+    pairs = reached.select("doc_id", "active", "steps", F.explode(F.arrays_zip("steps", "reached")).alias("at")).where("at.steps.kind = 'sink'").select(
+        "doc_id", "active", "steps", F.col("at.steps").alias("sink"), F.explode("at.reached.sources").alias("source_step_no")
+    )
+    source = F.get(F.filter("steps", lambda x: x["step_no"] == F.col("source_step_no")), 0)
+    return pairs.select(
+        "doc_id", "active", F.col("sink.step_no").alias("sink_step_no"), F.col("sink.place").alias("sink"), "source_step_no", source["place"].alias("source")
+    )
+
+
 def read_workflow_files(spark: SparkSession, root: str) -> DataFrame:
     """Read workflow documents stored one per file under ``root``.
 

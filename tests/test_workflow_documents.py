@@ -53,6 +53,46 @@ def test_lineage(spark, docs):
     assert_same_rows(workflows.workflow_lineage(spark, d).collect(), oracle.lineage(rows), "lineage")
 
 
+def test_source_impact(spark, docs):
+    """Sources found by following each chain on its own; chains that meet give a source once."""
+    d, rows = docs
+    steps = {}
+    for doc_id, body in rows:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("TASK_NAME"), list):
+            steps[doc_id] = doc["WF_STATUS"] == "A" if "WF_STATUS" in doc else False, doc["TASK_NAME"]
+    uses = {}
+    for doc_id, step, source, _ in oracle.lineage(rows):
+        uses.setdefault((doc_id, step), set()).add(source)
+
+    def category(doc_id, no):
+        return steps[doc_id][1][no - 1].get("TASK_CATEGORY")
+
+    def place(doc_id, no):
+        params = steps[doc_id][1][no - 1]["TASK_VALUE"].get("PARAM") or [{}]
+        if category(doc_id, no) in ("input", "output"):
+            params = [p for p in params if p.get("Key", "").lower() == "path"] or [{}]
+        return params[0].get("value")
+
+    def sources(doc_id, no):
+        for used in uses.get((doc_id, no), ()):
+            if category(doc_id, used) in ("input", "DBRead", "DataBase"):
+                yield used
+            elif category(doc_id, used) not in ("output", "DBWrite"):
+                yield from sources(doc_id, used)
+
+    expected = [
+        (i, active, no, place(i, no), used, place(i, used))
+        for i, (active, listed) in steps.items() for no, step in enumerate(listed, 1)
+        if isinstance(step, dict) and step.get("TASK_CATEGORY") in ("output", "DBWrite") for used in set(sources(i, no))
+    ]
+    assert len(expected) > 100
+    assert_same_rows(workflows.workflow_source_impact(spark, d).collect(), expected, "impact")
+
+
 def test_inventory_counts_flat_steps(spark, docs):
     d, rows = docs
     flat = oracle.steps_flat(rows)
