@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.plans.documents import DB_READ_CATEGORIES, document_steps, validate_documents, variant_text
-from flowdeck.sources.files import read_json
+from flowdeck.plans.documents import DB_READ_CATEGORIES, document_fields, document_steps, parse_documents, validate_documents, variant_text
+from flowdeck.sinks.files import full_path
 from flowdeck.workspace import read_table
 
 
@@ -163,37 +163,19 @@ def workflow_source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_workflow_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read workflow documents stored one per file under ``root``.
+def read_workflow_files(spark: SparkSession, root: str, skip_folders: int = 0) -> DataFrame:
+    """Read workflow documents stored one per file under ``root``, one row for each file.
 
-    Files are read as multi-line JSON, one record per file; a file that is
-    not one valid JSON object becomes a row flagged ``corrupt`` instead of
-    failing the job.  ``path`` is the file's path below ``root``.
+    A file that is not exactly one valid JSON object becomes a row flagged
+    ``corrupt`` instead of failing the job.  ``path`` is the file's path below
+    ``root``, without its first ``skip_folders`` folders.
     """
-    schema = (
-        "TASK_PROJECT string, WF_STATUS string, LOG_LOCATION string, TASK_NAME string, _corrupt_record string"
-    )
-    raw = read_json(
-        spark,
-        root,
-        schema=schema,
-        multi_line=True,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="_corrupt_record",
-        recursiveFileLookup="true",
-    ).withColumn("_file", F.col("_metadata.file_path"))
-    prefix = "file:" + root.rstrip("/") if not root.startswith("file:") else root.rstrip("/")
-    path = F.when(F.col("_file").startswith(prefix), F.substring(F.col("_file"), len(prefix) + 1, 1 << 20)).otherwise(
-        F.col("_file")
-    )
-    corrupt = F.col("_corrupt_record").isNotNull()
-    return raw.select(
-        path.alias("path"),
-        corrupt.alias("corrupt"),
-        F.when(~corrupt, F.col("TASK_PROJECT")).alias("project"),
-        F.when(~corrupt, F.col("WF_STATUS")).alias("wf_status"),
-        F.when(~corrupt, F.col("LOG_LOCATION")).alias("log_location"),
-        F.when(~corrupt, F.json_array_length("TASK_NAME")).cast("int").alias("steps"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    below = F.expr(f"substring(path, {len(full_path(spark, root)) + 1})")
+    path = F.regexp_replace(below, f"^(/[^/]*){{{skip_folders}}}", "")
+    docs = document_fields(parse_documents(files.select(path.alias("path"), F.col("content").cast("string").alias("body"))))
+    return docs.select(
+        "path", F.col("doc").isNull().alias("corrupt"), "project", "wf_status", "log_location", F.size("steps").cast("int").alias("steps")
     )
 
 

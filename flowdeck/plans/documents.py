@@ -54,7 +54,12 @@ def variant_text(v: Column) -> Column:
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed object, null unless the body is one JSON object)
-    and ``valid_json`` (the body parses as JSON at all)."""
+    and ``valid_json`` (the body parses as JSON at all).
+
+    Where an object repeats a key, its last value counts; the session is set
+    to accept such objects.
+    """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(body)
     # The parser stops after the first value; inside brackets and braces, anything after it is an error.
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
@@ -209,7 +214,6 @@ def validate_documents(docs: DataFrame, body: str = "body", key: str = "doc_id")
                 _problem(F.col("is_transform") & ~one_sql, "sql_count"),
                 _problem(
                     F.coalesce(cat == F.lit("output"), F.lit(False))
-                    & F.col("input_name").isNotNull()
                     & ~input_known,
                     "unknown_input",
                 ),

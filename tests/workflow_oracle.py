@@ -140,8 +140,8 @@ def validate(rows):
                 p = _params(s)
                 if not (p is not None and len(p) == 1 and isinstance(p[0], str)):
                     out.append((doc_id, i, "sql_count"))
-            if cat == "output" and isinstance(tv.get("INPUT"), str):
-                if tv["INPUT"].lower() not in names[: i - 1]:
+            if cat == "output":
+                if not isinstance(tv.get("INPUT"), str) or tv["INPUT"].lower() not in names[: i - 1]:
                     out.append((doc_id, i, "unknown_input"))
             if cat in ("DBRead", "DataBase", "DBWrite") and tv.get("CONFIG_LOC") is None:
                 out.append((doc_id, i, "missing_config"))
