@@ -549,15 +549,18 @@ def merge_feed_addresses(users: DataFrame, people: DataFrame) -> DataFrame:
 def users_address_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge newer feed addresses into the users table by id (a new table version).
 
-    Users merged before start from their stored row; ``changed`` stays true
-    for those that any feed has changed."""
+    Name, email and creation are the user's own.  An address merged before
+    stays unless the user was updated since; ``changed`` says whether the
+    address in the table comes from a feed."""
     root = table_dir or fresh_dir(spark, "users-merged")
     stored = read_current(spark, root, USERS_MERGED_DDL)
     users = _users(spark, data_dir)
-    start = stored.drop("changed").unionByName(users.join(stored.select("id"), "id", "left_anti").select(*stored.drop("changed").columns))
-    before = stored.where("changed").select("id", F.lit(True).alias("_before")).distinct()
-    merged = merge_feed_addresses(start, _people(spark, data_dir)).join(before, "id", "left")
-    merged = merged.withColumn("changed", F.col("changed") | F.coalesce("_before", F.lit(False))).drop("_before")
+    before = stored.where("changed").select("id", F.col("address").alias("_address"), F.col("updated_at").alias("_at")).distinct()
+    start = users.join(before, "id", "left").withColumn("_kept", F.coalesce(F.col("_at") > F.coalesce("updated_at", "created_at"), F.lit(False)))
+    start = start.withColumns({c: F.when(F.col("_kept"), F.col(old)).otherwise(F.col(c)) for c, old in (("address", "_address"), ("updated_at", "_at"))})
+    kept = start.where("_kept").select("id", "_kept")
+    merged = merge_feed_addresses(start, _people(spark, data_dir)).join(kept, "id", "left")
+    merged = merged.withColumn("changed", F.col("changed") | F.coalesce("_kept", F.lit(False))).drop("_kept")
     path = commit_version(merged, root)
     return read_parquet(spark, path)
 

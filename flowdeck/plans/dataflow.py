@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowdeck.sinks.files import full_path, overlap, write_file
+from flowdeck.sinks.files import full_path, guard_files, overlap, write_file
 from flowdeck.sinks.jdbc import append_jdbc
 from flowdeck.sources.files import read_file
 from flowdeck.sources.jdbc import JdbcProfile, read_jdbc
@@ -89,6 +89,11 @@ class SinkStep:
     profile: JdbcProfile | None = None
     table: str | None = None
 
+    def overwrites(self) -> bool:
+        """Whether the sink replaces a folder: text formats do unless told otherwise."""
+        mode = self.mode or ("overwrite" if self.format.lower() in ("csv", "dat") else None)
+        return self.profile is None and self.path is not None and mode == "overwrite"
+
     def write(self, df: DataFrame) -> None:
         if self.profile is not None:
             if not self.table:
@@ -176,6 +181,9 @@ class Dataflow:
             if name:
                 remaining[name] = remaining.get(name, 0) + 1
         datasets: dict[str, DataFrame] = {}
+        # Files behind all datasets so far, paths inside SQL text included; noted before persisting hides them.
+        read_files: set[str] = set()
+        unlisted: list[DataFrame] = []
         written: list[str] = []
         persisted: dict[str, DataFrame] = {}
         last_sql: str | None = None
@@ -186,6 +194,7 @@ class Dataflow:
                     df = step.read(spark)
                     df.createOrReplaceTempView(step.name)
                     datasets[step.name.lower()] = df
+                    unlisted.append(df)
                     log.info("bound source %s", step.name)
                 elif isinstance(step, SqlStep):
                     df = spark.sql(step.sql)
@@ -194,6 +203,7 @@ class Dataflow:
                         continue
                     df.createOrReplaceTempView(step.name)
                     datasets[step.name.lower()] = df
+                    unlisted.append(df)
                     last_sql = step.name.lower()
                     log.info("bound transform %s", step.name)
                 else:
@@ -207,6 +217,10 @@ class Dataflow:
                             f"step {step.name}: dataset {step.input or last_sql!r} is not bound"
                         )
                     df = datasets[target]
+                    while unlisted:
+                        read_files.update(unlisted.pop().inputFiles())
+                    if step.overwrites():
+                        guard_files(spark, read_files, step.path)
                     if remaining.get(target, 0) > 1 and target not in persisted:
                         df = df.persist(StorageLevel.MEMORY_AND_DISK)
                         persisted[target] = df

@@ -10,6 +10,7 @@ the input before it is read, so such a write is rejected up front.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,13 @@ def overlap(a: str, b: str) -> bool:
 
 def guard_overwrite(df: DataFrame, path: str) -> None:
     """Raise when ``path`` is, contains, or lies inside a file read by ``df``."""
-    spark = df.sparkSession
+    guard_files(df.sparkSession, df.inputFiles(), path)
+
+
+def guard_files(spark: SparkSession, files: Iterable[str], path: str) -> None:
+    """Raise when ``path`` is, contains, or lies inside one of ``files``."""
     target = full_path(spark, path)
-    for f in df.inputFiles():
+    for f in files:
         if overlap(re.sub(r"^file:/+", "file:/", unquote(f)), target):
             raise ValueError(f"refusing to overwrite {path}: the dataset reads from it ({f})")
 

@@ -126,3 +126,13 @@ def test_empty_feeds_and_repeatable_samples(spark, tmp_path, data_root):
     once = {r.id for r in accounts.accounts_sample(spark, f"{data_root}/sf0.001").collect()}
     spark.read.parquet(f"{data_root}/sf0.001/accounts.parquet").repartition(7).write.parquet(str(tmp_path / "accounts.parquet"))
     assert once and once == {r.id for r in accounts.accounts_sample(spark, str(tmp_path)).collect()}
+
+
+def test_overwrite_of_a_path_inside_sql_is_refused(spark, tmp_path):
+    """The dataset feeds two sinks, so it is persisted, which hides its files."""
+    path = str(tmp_path / "kept")
+    spark.range(5).write.option("header", "true").csv(path)
+    steps = (SqlStep("t", f"SELECT * FROM csv.`{path}`"), SinkStep("a", "t", "csv", path=str(tmp_path / "out")), SinkStep("b", "t", "csv", path=path))
+    with pytest.raises(ValueError, match="refusing to overwrite"):
+        Dataflow(steps).run(spark)
+    assert spark.read.option("header", "true").csv(path).count() == 5
