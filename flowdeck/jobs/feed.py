@@ -387,6 +387,31 @@ SELECT id, firstname, lastname, address, source_file, changed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, source_file DESC NULLS LAST,
     address DESC NULLS LAST, firstname DESC NULLS LAST, lastname DESC NULLS LAST) AS rn FROM people) WHERE rn = 1
 """
+PEOPLE_LATEST_REPLAY_SQL = f"""
+WITH f AS (SELECT source_file, row_number() OVER (ORDER BY source_file) AS k, count(*) OVER () AS n FROM (SELECT DISTINCT source_file FROM people))
+SELECT l.*, CASE WHEN k > n / 3.0 THEN 'A' ELSE 'B' END AS batch FROM ({PEOPLE_LATEST_SQL}) l JOIN f USING (source_file)
+"""
+
+
+REPLAYED_DDL = f"{PEOPLE_DDL}, batch string"
+
+
+def apply_batch(spark: SparkSession, root: str, rows: DataFrame, batch: str) -> DataFrame:
+    """Put newer rows into the stored table of persons and note which batch brought them; equal rows change nothing."""
+    current = read_current(spark, root, REPLAYED_DDL).withColumn("_stored", F.lit(True))
+    new = rows.select(*PEOPLE_COLUMNS, F.lit(batch).alias("batch"), F.lit(False).alias("_stored"))
+    merged = upsert_latest(current, new, ["id"], [F.col(c) for c in (*LATEST_ORDER, "_stored")])
+    return spark.read.schema(REPLAYED_DDL).parquet(commit_version(merged.drop("_stored"), root))
+
+
+def people_latest_replay(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current persons after the later two thirds of all drops (batch A), then the earlier two thirds (batch B)."""
+    root, people = table_dir or fresh_dir(spark, "people-replayed"), _people(spark, data_dir)
+    drops = people.select("source_file").distinct()  # one row for each drop
+    numbered = drops.select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("drop"), F.count("source_file").over(Window.partitionBy()).alias("drops"))
+    rows = people.join(numbered, "source_file")
+    apply_batch(spark, root, rows.where("3 * drop > drops"), "A")
+    return apply_batch(spark, root, rows.where("3 * drop <= 2 * drops"), "B")
 
 
 def people_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,11 @@ def test_later_user_edits_survive_an_address_merge(spark, tmp_path):
     assert (kept.email, kept.address, kept.changed) == ("new@x", "2 New Rd", True)
     edited = feed.users_address_merge(spark, write([(1, "ann", "new@x", "own", day(1), day(9))]), table).first()
     assert (edited.email, edited.address, edited.changed) == ("new@x", "own", False)
+
+
+def test_replayed_batches_change_nothing(spark):
+    table, people = fresh_dir(spark, "replayed"), spark.createDataFrame(PEOPLE, feed.PEOPLE_DDL)
+    later, earlier = people.where("source_file > 'people_20260502.csv'"), people.where("source_file < 'people_20260504.csv'")
+    feed.apply_batch(spark, table, later, "A")
+    once = rows(feed.apply_batch(spark, table, earlier, "B"))
+    assert rows(feed.apply_batch(spark, table, later, "A")) == rows(feed.apply_batch(spark, table, earlier, "B")) == once

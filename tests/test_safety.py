@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowdeck import Dataflow, SinkStep, SourceStep, SqlStep
-from flowdeck.jobs import accounts, feed
+from flowdeck.jobs import accounts, feed, transfer
 from flowdeck.plans.documents import parse_documents
 from flowdeck.plans.workflow import dataflow_from_document
 from flowdeck.sinks.files import write_csv
@@ -136,3 +136,21 @@ def test_overwrite_of_a_path_inside_sql_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="refusing to overwrite"):
         Dataflow(steps).run(spark)
     assert spark.read.option("header", "true").csv(path).count() == 5
+
+
+def test_a_setting_that_a_format_cannot_honour_is_refused():
+    params = [{"Key": "path", "value": "p"}, {"Key": "NULLVALUE", "value": "-"}]
+    step = lambda fmt: {"TASK_NAME": [{"TASK_NAME": "o", "TASK_CATEGORY": "output", "TASK_VALUE": {"TYPE": fmt, "INPUT": "x", "PARAM": params}}]}
+    assert dataflow_from_document(step("csv")).steps[0].options["nullValue"] == "-"
+    with pytest.raises(ValueError, match="cannot honour"):
+        dataflow_from_document(step("parquet"))
+
+
+def test_yearly_exports_hold_odd_text_exactly(spark, tmp_path):
+    """Made-up names with separators, quotes, backslashes, line breaks and blanks."""
+    names = [" a;b|c ", 'say "x"', "back\\\\slash\\", "two\nlines", "", None, "é"]
+    rows = [(i, n, None, n, datetime(2020 + i % 3, 1, 2, 3, 4, 5, 678901)) for i, n in enumerate(names)]
+    spark.createDataFrame(rows, ACCOUNTS).write.parquet(str(tmp_path / "accounts.parquet"))
+    got = transfer.accounts_partitioned_exports(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(((r.format, r.id), tuple(r)[1:6]) for r in got) == sorted(((f, row[0]), row) for f in transfer.EXPORTS for row in rows)
+    assert all(sorted(os.listdir(tmp_path / "out" / f))[-3:] == ["opened_year=2020", "opened_year=2021", "opened_year=2022"] for f in transfer.EXPORTS)
