@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowdeck.llm.words import ALPHANUMERIC, text_bytes, text_slices, word_hashes
+from flowdeck.workspace import stored
 
 #: Most rated documents used for fitting; those with the least hash of their id.
 SAMPLE = 12_000
@@ -101,7 +102,7 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, dec
     hashes, column, times = np.unique(values, return_inverse=True, return_counts=True)
     apart = np.bincount(column, (grades - grades.mean())[owner]) / np.sqrt(times) / max(grades.std(), 1e-9)
     known = hashes[(times >= least) & (np.abs(apart) >= CLEAR)]
-    known = known if len(known) else hashes[:1]
+    known = known if len(known) else np.zeros(1, dtype=np.uint64)
     column = np.minimum(np.searchsorted(known, values), len(known) - 1)
     hit = known[column] == values
     owner, column = owner[hit], column[hit]
@@ -141,21 +142,37 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, dec
 def fit_documents(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample: int = SAMPLE) -> GradeModel:
     """Fit on at most ``sample`` rated documents; null grades are left out.
 
-    Without any rated document the model has no weights and one threshold at
-    zero: every document's expected grade and chance of the best one are 0.5,
-    which is below ``KEEP``.
+    The features that weigh are found in Spark; only these, out of the
+    hundreds of each document, come to the driver.
+
+    Without any rated document nothing speaks against a document: the model
+    gives all the best grade, so that a selection by grade keeps them.
     """
+    spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array([x.tobytes() for x in features(batch.column("text"))], pa.binary())], names=["grade", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array([x.view(np.int64) for x in features(batch.column("text"))], pa.list_(pa.int64()))], names=["grade", "features"])
 
     chosen = ratings.where(F.col(grade_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).orderBy(F.xxhash64("id"), "grade").limit(sample)
     rated = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = rated.select("grade", "text").mapInArrow(run, "grade int, features binary").toArrow()
-    if not rows.num_rows:
-        return GradeModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros(1))
-    return fit_grades([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.column("features")], rows.column("grade").to_numpy().astype(np.int64))
+    rows = stored(rated.select("grade", "text").mapInArrow(run, "grade int, features array<long>"), "rated-features")
+    mean, spread = rows.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if mean is None:
+        return GradeModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.full(1, -30.0))
+    apart = F.abs(F.sum(F.col("grade") - mean)) / F.sqrt(F.count("grade")) / max(spread, 1e-9)
+    each = rows.select("grade", F.explode("features").alias("feature")).groupBy("feature")
+    # A little less strict than the fit, which decides with its own arithmetic.
+    clear = each.agg(F.count("grade").alias("times"), apart.alias("apart")).where((F.col("times") >= LEAST_DOCUMENTS) & (F.col("apart") >= 0.999 * CLEAR))
+    known = spark.sparkContext.broadcast(np.sort(clear.select("feature").toArrow()["feature"].to_numpy()))
+
+    def weighing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.intersect1d(x.values.to_numpy(), known.value, assume_unique=True) for x in batch.column("features")]
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(found, pa.list_(pa.int64()))], names=["grade", "features"])
+
+    rows = rows.mapInArrow(weighing, "grade int, features array<long>").toArrow()
+    return fit_grades([x.values.to_numpy().view(np.uint64) for x in rows.column("features")], rows.column("grade").to_numpy().astype(np.int64))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

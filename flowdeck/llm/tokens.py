@@ -53,7 +53,7 @@ class WordEncoder:
                 seen[word] = ids
                 continue
             match = _ENDING.fullmatch(word)
-            stem, ending = match.groups() if match and match[1].isalpha() else (word, "")
+            stem, ending = match.groups() if match and match[1].lower().isalpha() else (word, "")
             parts[word] = (stem.lower() if self.caseless and stem.isascii() else stem, ending)
         endings = {ending for _, ending in parts.values()}.difference(self.endings)
         self.endings.update(zip(endings, self._ids(endings), strict=True))
