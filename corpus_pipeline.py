@@ -17,7 +17,9 @@ from flowdeck.workspace import read_table, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model does not expect to have the best grade."""
-    return queries.graded(spark, docs, data_dir).where(F.col("best_grade") >= quality.KEEP).select(*docs.columns)
+    given = {c: f"given_{c}" for c in docs.columns if c.lower() in ("expected_grade", "best_grade")}
+    good = queries.graded(spark, docs.withColumnsRenamed(given), data_dir).where(F.col("best_grade") >= quality.KEEP)
+    return good.drop("expected_grade", "best_grade").withColumnsRenamed({new: c for c, new in given.items()}).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
