@@ -16,8 +16,10 @@ through the candidate search first; credentials that it misses count as lost.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -188,16 +190,18 @@ def find_secrets(model: CharacterNetwork, texts: list[str | None]) -> list[list[
     found = [pattern_spans(text or "") for text in texts]
     owner, spans, codes = [], [], []
     for k, text in enumerate(texts):
-        known = found[k]
+        starts = [a for a, _, _ in found[k]]
+        reach = list(accumulate((b for _, _, b in found[k]), max))  # how far the spans up to each one extend
         for match in _CANDIDATE.finditer(text or ""):
             start, end = match.span()
-            if not any(a < end and start < b for a, _, b in known):
+            before = bisect_left(starts, end)
+            if not before or reach[before - 1] <= start:
                 owner.append(k)
                 spans.append((start, 3, end))
                 codes.append(encode(text, start, end))
     for at in range(0, len(codes), 2000):
         for k in np.flatnonzero(model.probability(np.stack(codes[at : at + 2000])) >= model.threshold):
-            found[owner[at + k]] = [*found[owner[at + k]], spans[at + k]]
+            found[owner[at + k]].append(spans[at + k])
     return [sorted(x) for x in found]
 
 
