@@ -393,6 +393,30 @@ SELECT l.*, CASE WHEN k > n / 3.0 THEN 'A' ELSE 'B' END AS batch FROM ({PEOPLE_L
 """
 
 
+def accounts_opening_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address that each account's holder had, by the feed, when the account was opened.
+
+    Feed rows become one version for each change time, valid until the next,
+    so every account meets one version of its holder at most.
+    """
+    held = read_table(spark, data_dir, "accounts").select(F.col("id").alias("account_id"), "name", "opened_at")
+    held = held.join(_users(spark, data_dir).select(F.col("id").alias("user_id"), "name"), "name").drop("name")
+    known = _people(spark, data_dir).where(~is_blank(F.col("address")))
+    versions = known.groupBy("id", "changed_at").agg(F.max(F.struct("source_file", "address")).alias("last"))
+    until = F.lead("changed_at").over(Window.partitionBy("id").orderBy("changed_at"))
+    versions = versions.select("id", F.col("last.address").alias("address"), F.col("changed_at").alias("address_since"), until.alias("until"))
+    valid = (F.col("opened_at") >= F.col("address_since")) & (F.col("until").isNull() | (F.col("opened_at") < F.col("until")))
+    return held.join(versions, (F.col("user_id") == F.col("id")) & valid, "left").select("account_id", "user_id", "opened_at", "address", "address_since")
+
+
+ACCOUNTS_OPENING_ADDRESS_SQL = r"""
+SELECT a.id AS account_id, u.id AS user_id, any_value(a.opened_at) AS opened_at,
+  arg_max(p.address, (p.changed_at, p.source_file, p.address)) AS address, max(p.changed_at) AS address_since
+FROM accounts a JOIN users u ON a.name = u.name
+LEFT JOIN people p ON p.id = u.id AND p.changed_at <= a.opened_at AND NOT regexp_matches(p.address, '^\s*$') GROUP BY a.id, u.id
+"""
+
+
 REPLAYED_DDL = f"{PEOPLE_DDL}, batch string"
 
 

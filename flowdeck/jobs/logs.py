@@ -374,3 +374,37 @@ o AS (SELECT project, oks, arg_min(run_id, (started_at, run_id)) AS first_run_id
 SELECT o.project, first_run_id, o.started_at, runs, g.run_id, g.ended_at
 FROM o LEFT JOIN g ON g.project = o.project AND g.status = 'ok' AND g.oks = o.oks + 1
 """
+
+
+def hourly_run_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs were active in each hour, at most at once, and for how long in total.
+
+    Runs are cut at full hours.  Along one global order of all starts and ends
+    the running balance is the number of active runs, since every cut run ends
+    within its hour; so no hour is gathered in one task.
+    """
+    epoch, starts = F.lit("1970-01-01").cast("timestamp_ntz"), F.col("start_project").isNotNull()
+    runs = _events(spark, data_dir).groupBy("run_id").agg(F.min(F.when(starts, F.col("ts"))).alias("from"), F.max("ts").alias("to")).where("`to` > `from`")
+    millis = {name: F.timestamp_diff("MILLISECOND", epoch, F.col(name)) for name in ("from", "to")}
+    runs = runs.select(*[x.alias(name) for name, x in millis.items()])
+    hour = 3_600_000
+    cut = runs.withColumn("hour", F.explode(F.sequence(F.floor(F.col("from") / hour), F.floor((F.col("to") - 1) / hour)))).select(
+        "hour", F.greatest("from", F.col("hour") * hour).alias("from"), F.least("to", (F.col("hour") + 1) * hour).alias("to")
+    )
+    change = F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("change")), F.struct(F.col("to").alias("at"), F.lit(-1).alias("change"))))
+    changes = cut.select("hour", (F.col("to") - F.col("from")).alias("busy"), change.alias("c")).select("hour", "busy", "c.at", "c.change")
+    changes = number_rows(changes, [F.col("hour"), F.col("at"), F.col("change")])  # an end comes before a start at the same moment
+    active = running_totals(changes, [], {"active": F.col("change").cast("bigint")})
+    began = F.col("change") == 1
+    return active.groupBy("hour").agg(F.count_if(began).alias("runs"), F.max("active").alias("peak"), F.sum(F.when(began, F.col("busy"))).alias("busy_ms")).select(
+        F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch).alias("hour_start"), "runs", "peak", "busy_ms"
+    )
+
+
+HOURLY_RUN_LOAD_SQL = _EVENTS_SQL + """
+, r AS (SELECT run_id, min(ts) FILTER (WHERE sp IS NOT NULL) AS s, max(ts) AS e FROM ev GROUP BY run_id),
+c AS (SELECT h, greatest(s, h) AS s, least(e, h + INTERVAL 1 HOUR) AS e
+      FROM (SELECT s, e, unnest(generate_series(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS h FROM r WHERE e > s) WHERE h < e)
+SELECT h AS hour_start, count(*) AS runs, max(active) AS peak, sum(epoch_ms(e) - epoch_ms(s)) AS busy_ms
+FROM (SELECT c.*, (SELECT count(*) FROM c d WHERE d.h = c.h AND d.s <= c.s AND c.s < d.e) AS active FROM c) GROUP BY h
+"""

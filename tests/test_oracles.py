@@ -20,10 +20,10 @@ MODULES = {
     "flowdeck.jobs.feed": "address_change_lag all_known_addresses feed_after_user_update feed_file_stats "
     "feed_grouping_sets feed_ids_without_user feed_rows_per_day feed_users_reconcile ids_in_feed_and_users "
     "late_feed_rows people_address_history people_distinct_names people_latest people_name_clean "
-    "people_latest_replay people_load_audit people_partitioned_write people_quarantine people_user_match user_profile_summary users_address_merge "
+    "accounts_opening_address people_latest_replay people_load_audit people_partitioned_write people_quarantine people_user_match user_profile_summary users_address_merge "
     "users_in_feed users_with_accounts_not_in_feed",
     "flowdeck.jobs.logs": "failure_reasons project_daily_runs run_log_parse run_outcomes run_sessions step_durations "
-    "runs_of_inactive_workflows run_log_gaps project_outages",
+    "runs_of_inactive_workflows run_log_gaps project_outages hourly_run_load",
     "flowdeck.jobs.workflows": "workflow_inventory",
     "flowdeck.jobs.streams": "log_errors_stream run_status_stream",
     "flowdeck.jobs.transfer": "accounts_partitioned_exports",
