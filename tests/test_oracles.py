@@ -27,6 +27,7 @@ MODULES = {
     "flowdeck.jobs.workflows": "workflow_inventory",
     "flowdeck.jobs.streams": "log_errors_stream run_status_stream",
     "flowdeck.jobs.transfer": "accounts_partitioned_exports",
+    "flowdeck.jobs.profile": "source_profile",
     "flowdeck.jobs.io": "named_view scan_parquet sql_chain sql_transform",
 }
 ROUND_TRIPS = [
