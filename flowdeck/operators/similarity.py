@@ -57,7 +57,9 @@ def keyed_pairs(
     over the 64-bit keys.  Their list holds at most rows / ``hot_rows``
     entries; it is broadcast when its measured size is at most
     ``max_broadcast_keys`` and joined otherwise.  Without hot keys the pairs
-    come from a plain self-join.
+    come from a plain self-join.  The pairing is always a merge join: the
+    planner takes the keys, exploded from few records, for as small as these
+    and would gather all of them in the driver for a broadcast.
     """
     cols = [id_col, *payload]
     left = keyed.select("_key", *[F.col(c).alias(f"a_{c}") for c in cols])
@@ -67,12 +69,12 @@ def keyed_pairs(
     )
     n_hot = hot.count()
     if n_hot == 0:
-        pairs = left.join(right, "_key")
+        pairs = left.join(right.hint("merge"), "_key")
     else:
         hot_side = F.broadcast(hot) if n_hot <= max_broadcast_keys else hot
         bucket = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(f"a_{id_col}")), F.lit(salt))).otherwise(F.lit(0))
         copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
         lt = left.join(hot_side, "_key", "left").withColumn("_b", bucket).drop("_hot")
         rt = right.join(hot_side, "_key", "left").withColumn("_b", F.explode(copies)).drop("_hot")
-        pairs = lt.join(rt, ["_key", "_b"]).drop("_b")
+        pairs = lt.join(rt.hint("merge"), ["_key", "_b"]).drop("_b")
     return pairs.where(F.col(f"a_{id_col}") < F.col(f"b_{id_col}")).drop("_key")

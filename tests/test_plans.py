@@ -6,6 +6,7 @@ import duckdb
 
 from flowdeck.jobs import accounts, feed, sql_surface, users
 from flowdeck.operators.ordering import number_rows
+from flowdeck.operators.similarity import expand_keys, keyed_pairs
 from pyspark.sql import functions as F
 
 
@@ -63,3 +64,11 @@ def test_partitioned_write_prunes_folders(spark, data_root, tmp_path):
     one_day = spark.read.parquet(path).where(F.col("drop_date") == F.lit("2025-08-01").cast("date"))
     assert "PartitionFilters: [isnotnull(drop_date" in _plan(one_day)
     assert one_day.count() == spark.read.parquet(path).where("drop_date = DATE'2025-08-01'").count()
+
+
+def test_exploded_keys_are_not_broadcast(spark):
+    records = spark.createDataFrame([(i, f"name{i % 9}", "1") for i in range(30)], "id long, f string, house string")
+    keyed = expand_keys(records, "house", ["f"])
+    assert "BroadcastHashJoin" not in _plan(keyed_pairs(keyed, "id", ["f", "house"]))
+    split = _plan(keyed_pairs(keyed, "id", ["f", "house"], hot_rows=5, salt=4))
+    assert "SortMergeJoin [_key" in split and "_b" in split.split("SortMergeJoin [_key")[1].split("]")[0]
