@@ -137,6 +137,32 @@ def test_exact_text_round_trip_keeps_awkward_values(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_text_files_are_read_in_blocks(spark, tmp_path):
+    # Made-up rows with line breaks and quotes, in one file of many small blocks.
+    values = ["plain", "two\nlines", 'said "a\nb"', "\n\n", "\r\n", "", None, "x" * 300 + "\n" + "y" * 300, '"', " end ", "\r"]
+    df = spark.createDataFrame([(i, values[i % 11], values[i * 7 % 11]) for i in range(500)], "k int, a string, `b c` string")
+    path, limit = str(tmp_path / "one"), "spark.sql.files.maxPartitionBytes"
+    write_csv(df.coalesce(1), path, exact=True)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "500")
+    try:
+        back = read_csv(spark, path, schema=df.schema, exact=True)
+        assert sorted(back.collect(), key=lambda r: r.k) == df.collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert back.schema == df.schema
+    assert max(p.stat().st_size for p in (tmp_path / "one").glob("part-*")) > 20_000
+    (blocks,) = {f.rsplit("/", 1)[0] for f in back.inputFiles()}
+    assert spark.read.parquet(blocks).select("block").distinct().count() > 20
+
+
+def test_text_lines_may_end_with_carriage_returns(spark, tmp_path):
+    # A made-up drop with Windows line ends and blank lines.
+    (tmp_path / "drop.csv").write_bytes(b'\r\nk,a\r\n1,x\r\n\r\n2,"y\r\nz"\r\n3,"w"')
+    back = read_csv(spark, str(tmp_path / "drop.csv"), schema="k int, a string", exact=True)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "x"), (2, "y\r\nz"), (3, "w")]
+
+
 def test_partitioned_jdbc_read_covers_every_row(spark, db):
     full = read_jdbc(spark, db, "accounts", partition_column="id", num_partitions=4)
     assert full.rdd.getNumPartitions() == 4
