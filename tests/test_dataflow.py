@@ -10,9 +10,9 @@ import pytest
 
 from flowdeck.plans.dataflow import Dataflow, SinkStep, SourceStep, SqlStep
 from flowdeck.plans.workflow import WorkflowError, run_workflow
-from flowdeck.sinks.files import write_csv, write_json, write_parquet
+from flowdeck.sinks.files import write_csv, write_dat, write_json, write_parquet
 from flowdeck.sinks.jdbc import append_jdbc
-from flowdeck.sources.files import read_csv
+from flowdeck.sources.files import read_csv, read_dat
 from flowdeck.sources.jdbc import JdbcProfile, read_jdbc
 
 PEOPLE = [(1, "Ada", "Reed", "1 Oak St"), (2, "Bo", "Reed", "2 Oak St"), (3, "Cy", "Lund", "3 Oak St"),
@@ -156,6 +156,14 @@ def test_large_text_files_are_read_in_blocks(spark, tmp_path):
     assert spark.read.parquet(blocks).select("block").distinct().count() > 20
 
 
+def test_folder_names_carry_columns_of_exact_text(spark, tmp_path):
+    # Made-up rows; a folder name keeps its declared type.
+    df = spark.createDataFrame([(1, "a\nb", "007"), (2, "c", "7"), (3, None, None)], "k int, a string, part string")
+    write_dat(df, str(tmp_path / "parts"), exact=True, partition_by=["part"])
+    back = read_dat(spark, str(tmp_path / "parts"), schema=df.schema, exact=True)
+    assert back.schema == df.schema and sorted(back.collect()) == df.collect()
+
+
 def test_text_lines_may_end_with_carriage_returns(spark, tmp_path):
     # A made-up drop with Windows line ends and blank lines.
     (tmp_path / "drop.csv").write_bytes(b'\r\nk,a\r\n1,x\r\n\r\n2,"y\r\nz"\r\n3,"w"')
