@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowdeck.llm.tokens import encoder
+from flowdeck.llm.tokens import WordEncoder, encoder
 from flowdeck.llm.words import text_slices
 from flowdeck.workspace import stored
 
@@ -196,13 +196,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return whole if placed is None else whole.unionByName(placed)
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False, most_words: int = WordEncoder.MOST_WORDS) -> DataFrame:
     """The documents' pieces: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows, owner = [], []
-            for k, ids in enumerate(encoder(tokenizer).encode(batch.column("text").to_pylist())):
+            for k, ids in enumerate(encoder(tokenizer, most_words).encode(batch.column("text").to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
@@ -217,11 +217,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_c
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False, most_words: int = WordEncoder.MOST_WORDS) -> DataFrame:
     """Every piece of every document with its place: the columns of ``cut_pieces``, ``sequence_id`` and ``offset``.
 
+    Each Python process remembers the ids of up to ``most_words`` words; fewer
+    take less memory and more time.
+
     Null and empty texts are an end id only; repeated rows are packed each.
     An empty table gives no rows.
     """
-    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("tag", F.monotonically_increasing_id()), "pieces")
+    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids, most_words).withColumn("tag", F.monotonically_increasing_id()), "pieces")
     return pieces.join(pack(pieces.select("tag", "length"), capacity), "tag").drop("tag")

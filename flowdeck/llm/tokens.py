@@ -55,7 +55,8 @@ class WordEncoder:
     #: Words remembered per process, about 200 bytes each: the latest half and those they displaced.
     MOST_WORDS = 1_000_000
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most_words: int = MOST_WORDS) -> None:
+        self.MOST_WORDS = most_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -120,6 +121,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, most_words: int = WordEncoder.MOST_WORDS) -> WordEncoder:
     """The process's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
